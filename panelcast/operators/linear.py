@@ -130,11 +130,11 @@ def residual_ss(m: Moments, model: LinearModel, target_index: int) -> float:
     syy = m.scatter[target_index, target_index]
     bias = my - model.intercept - float(beta @ mx)
     sse = syy - 2 * float(beta @ sxy) + float(beta @ sxx @ beta) + m.n * bias * bias
-    return max(sse, 0.0)
+    return float(max(sse, 0.0))
 
 
 def r2_from_sums(sse: float, sst: float) -> float:
     """R^2 = 1 - SSE/SST; for a constant truth 1 if the fit is perfect, else 0."""
     if sst <= 0:
         return 1.0 if sse <= 1e-12 else 0.0
-    return 1.0 - sse / sst
+    return float(1.0 - sse / sst)
