@@ -445,6 +445,16 @@ UNION ALL SELECT 'school_enrolment', 'not_null', 'rentree', count(*) FILTER (WHE
 UNION ALL
 SELECT table_name, 'length', 'code_insee', count(*) FILTER (WHERE length(code_insee) <> 5) FROM t GROUP BY table_name"""
 
+LINEAR_TREND_FORECAST_SQL = _with(MUNICIPALITIES, STATS, ALIASES, SCHOOLS, SALES, PERMITS, PANEL) + """,
+pts AS (SELECT code_insee, rentree, nb_eleves_maternelle AS y FROM panel WHERE nb_eleves_maternelle IS NOT NULL),
+li AS (SELECT code_insee, regr_slope(y, rentree) AS slope, regr_intercept(y, rentree) AS b0, max(rentree) AS last
+       FROM pts GROUP BY code_insee HAVING count(DISTINCT rentree) >= 2)
+SELECT pts.code_insee, pts.rentree, 'fit' AS kind, b0 + slope * pts.rentree AS value, slope
+FROM pts JOIN li ON pts.code_insee = li.code_insee
+UNION ALL
+SELECT code_insee, CAST(last + h AS INTEGER), 'forecast', b0 + slope * (last + h), slope
+FROM li, range(1, 6) r(h)"""
+
 LOAD_MUNICIPAL_STATS_SQL = _with(STATS) + "SELECT * FROM st"
 
 # Queries whose row order is part of the result; the others are compared as sets of rows.
@@ -453,6 +463,7 @@ ORDERED = {"list_municipalities", "demographic_profile", "entity_history", "coll
 REFERENCE_SQL = {
     "load_municipalities": LOAD_MUNICIPALITIES_SQL,
     "load_municipal_stats": LOAD_MUNICIPAL_STATS_SQL,
+    "linear_trend_forecast": LINEAR_TREND_FORECAST_SQL,
     "load_schools": LOAD_SCHOOLS_SQL,
     "load_sales": LOAD_SALES_SQL,
     "load_permits": LOAD_PERMITS_SQL,

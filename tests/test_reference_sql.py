@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import pytest
 
-from panelcast.plans import loading, reporting
+from panelcast.plans import forecasting, loading, reporting
 from panelcast.plans.reference_sql import ORDERED, REFERENCE_SQL
 from tests.compare import assert_same_rows, duck
 
-JOBS = {name: getattr(loading, name, None) or getattr(reporting, name) for name in REFERENCE_SQL}
+MODULES = (loading, reporting, forecasting)
+JOBS = {name: next(getattr(m, name) for m in MODULES if hasattr(m, name)) for name in REFERENCE_SQL}
 
 
 @pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
