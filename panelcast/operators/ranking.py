@@ -57,8 +57,15 @@ def global_rank(
     )
     if partition_by:
         starts = ranked.groupBy(*partition_by).agg(F.min("_rk_global").alias("_rk_start"))
-        ranked = ranked.join(starts, list(partition_by)).withColumn(
-            name, F.col("_rk_global") - F.col("_rk_start") + 1
+        starts = starts.select(*[F.col(c).alias(f"_rk_key{i}") for i, c in enumerate(partition_by)], "_rk_start")
+        same_group = None
+        for i, c in enumerate(partition_by):
+            cond = ranked[c].eqNullSafe(starts[f"_rk_key{i}"])
+            same_group = cond if same_group is None else same_group & cond
+        ranked = (
+            ranked.join(starts, same_group)
+            .withColumn(name, F.col("_rk_global") - F.col("_rk_start") + 1)
+            .drop(*[f"_rk_key{i}" for i in range(len(partition_by))])
         )
     else:
         ranked = ranked.withColumn(name, F.col("_rk_global"))
