@@ -59,8 +59,7 @@ def permit_totals(permits: DataFrame) -> DataFrame:
     )
 
 
-def trailing_event_count(
-    keys: DataFrame,
+def trailing_counts(
     events: DataFrame,
     key: str = "code_insee",
     period: str = "rentree",
@@ -68,12 +67,12 @@ def trailing_event_count(
     window: int = 3,
     name: str = "nb_mutations",
 ) -> DataFrame:
-    """For each (key, period) of ``keys``, the events in periods ``period-window .. period-1``.
+    """Per (key, period): the events whose period lies in ``period-window .. period-1``.
 
     A range join rewritten as an equi-join: events are first counted per
-    (key, event period), each count is fanned out to the ``window`` later
-    periods it contributes to, summed, then equi-joined to the distinct keys.
-    Keys without any event are absent.
+    (key, event period) with map-side partial aggregation, then each count is
+    fanned out to the ``window`` later periods it contributes to and summed.
+    The result has one row per key and period, however many events there are.
     """
     counts = (
         events.filter(F.col(event_period).isNotNull() & F.col(key).isNotNull())
@@ -85,7 +84,20 @@ def trailing_event_count(
         F.explode(F.sequence(F.col(event_period) + 1, F.col(event_period) + window)).alias(period),
         "_n",
     )
-    per_target = fanned.groupBy(key, period).agg(F.sum("_n").alias(name))
+    return fanned.groupBy(key, period).agg(F.sum("_n").alias(name))
+
+
+def trailing_event_count(
+    keys: DataFrame,
+    events: DataFrame,
+    key: str = "code_insee",
+    period: str = "rentree",
+    event_period: str = "annee",
+    window: int = 3,
+    name: str = "nb_mutations",
+) -> DataFrame:
+    """Trailing event counts for the distinct (key, period) pairs of ``keys``; pairs without events are absent."""
+    per_target = trailing_counts(events, key, period, event_period, window, name)
     return keys.select(key, period).distinct().join(per_target, [key, period], "inner")
 
 
@@ -124,7 +136,7 @@ def build_panel(
         stats.select("code_insee", *[F.col(src).alias(dst) for dst, src in PANEL_STATISTICS]),
         DIMENSION_ROW_LIMIT,
     )
-    sales_counts = trailing_event_count(targets, sales)
+    sales_counts = trailing_counts(sales)
     permits_per_code = permit_totals(permits)
     return (
         targets.join(munis, "code_insee", "inner")
