@@ -19,9 +19,14 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Characters treated as whitespace at the ends of text: space, tab, newline,
+# vertical tab, form feed and carriage return.
+WHITESPACE = " \t\n\u000b\f\r"
+
+
 def strip_ws(c: Column | str) -> Column:
-    """Remove leading and trailing whitespace, tabs included (``trim`` keeps tabs)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    """Remove leading and trailing whitespace, tabs included (plain ``trim`` keeps tabs)."""
+    return F.trim(_col(c), F.lit(WHITESPACE))
 
 
 def num(c: Column | str) -> Column:

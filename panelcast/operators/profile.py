@@ -7,6 +7,7 @@ of columns, not the number of rows.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from itertools import combinations
 
@@ -262,22 +263,25 @@ def iqr_outliers(df: DataFrame, columns: Sequence[str] | None = None) -> DataFra
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pearson matrix (long format) over rows where all ``columns`` are non-null."""
-    complete = df.dropna(subset=list(columns))
+    """Pearson matrix (long format) over rows where all ``columns`` are non-null.
+
+    One aggregate pass computes the centred cross-product matrix; the p x p
+    correlations are formed from it, null for a constant column or under two rows.
+    """
+    from panelcast.operators.linear import collect_moments
+
     cols = list(columns)
-    aggs = []
-    for i, a in enumerate(cols):
-        x = F.col(a).cast("double")
-        aggs.append(F.when((F.count(x) >= 2) & (F.var_pop(x) > 0), F.lit(1.0)).alias(f"r{i}_{i}"))
-        for j in range(i + 1, len(cols)):
-            aggs.append(safe_corr(x, F.col(cols[j]).cast("double")).alias(f"r{i}_{j}"))
-    wide = complete.agg(*aggs)
+    moments = collect_moments(df, cols).get(None)
     cells = []
     for i, a in enumerate(cols):
         for j, b in enumerate(cols):
-            src = f"r{min(i, j)}_{max(i, j)}"
-            cells.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(src).alias("r")))
-    return wide.select(F.explode(F.array(*cells)).alias("c")).select("c.*")
+            r = None
+            if moments is not None and moments.n >= 2:
+                sii, sjj = moments.scatter[i, i], moments.scatter[j, j]
+                if sii > 0 and sjj > 0:
+                    r = 1.0 if i == j else float(moments.scatter[i, j] / math.sqrt(sii * sjj))
+            cells.append((a, b, r))
+    return df.sparkSession.createDataFrame(cells, "col_a string, col_b string, r double")
 
 
 def target_correlations(df: DataFrame, features: Sequence[str], targets: Sequence[str]) -> DataFrame:
