@@ -121,3 +121,8 @@ def fold_membership(assignment: DataFrame, key: str = "code_insee", k: int = 5)
     cols = [F.when(F.col(str(i)) > 0, 1).otherwise(0).cast("int").alias(f"fold_{i}") for i in range(k)]
     out = wide.select(key, *cols)
     return out.withColumn("n_folds", sum((F.col(f"fold_{i}") for i in range(k)), F.lit(0)).cast("int"))
+
+
+def split_overlap(train: DataFrame, test: DataFrame, key: str = "code_insee") -> DataFrame:
+    """Groups present on both sides of a split; empty for a correct group split."""
+    return train.select(key).intersect(test.select(key))

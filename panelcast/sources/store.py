@@ -65,3 +65,10 @@ class TableStore:
     def append(self, name: str, df: DataFrame) -> None:
         """Append rows to an append-only table (e.g. the load log)."""
         df.write.mode("append").parquet(f"{self.root}/{name}")
+
+
+def run_sql(spark: SparkSession, tables: dict[str, DataFrame], query: str, params: dict | None = None) -> DataFrame:
+    """Run SQL with named ``:name`` parameters over the given tables, each registered as a temp view."""
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(query, args=params or {})
