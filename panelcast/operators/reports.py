@@ -179,7 +179,7 @@ def resolve_names(
         keys = bounded_broadcast(
             aliases.filter(F.col("lookup") == lookup)
             .select(F.col("alias").alias("normalized_name"), F.col("code_insee"))
-            .dropDuplicates(["normalized_name"]),
+            .distinct(),
             DIMENSION_ROW_LIMIT,
         )
         return (

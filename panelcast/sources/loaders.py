@@ -94,10 +94,11 @@ def load_municipal_stats(raw: DataFrame) -> DataFrame:
 
 def alias_keys(aliases: DataFrame, lookup: str) -> DataFrame:
     """(name_key, code) pairs for one lookup kind, size-checked and broadcast."""
+    # Rows sharing an alias and lookup are exact copies, so a distinct pair set is one row per alias.
     keys = (
         aliases.filter(F.col("lookup") == lookup)
         .select(F.col("alias").alias("_name_key"), F.col("code_insee").alias("_alias_code"))
-        .dropDuplicates(["_name_key"])
+        .distinct()
     )
     return bounded_broadcast(keys, DIMENSION_ROW_LIMIT)
 
