@@ -457,6 +457,65 @@ FROM li, range(1, 6) r(h)"""
 
 LOAD_MUNICIPAL_STATS_SQL = _with(STATS) + "SELECT * FROM st"
 
+_PROJECTS = f"""
+pr AS (
+  SELECT projet_id, {_pad('code_insee')} AS code_insee, {_num('surface_m2')} AS surface_m2,
+         {_int('nb_pieces')} AS nb_pieces,
+         CASE WHEN nb_logements IS NULL THEN 1 ELSE {_int('nb_logements')} END AS nb_logements
+  FROM housing_projects)"""
+
+VALIDATE_PROJECTS_SQL = _with(_PROJECTS) + """
+SELECT projet_id, len(reasons) = 0 AS is_valid, reasons FROM (
+  SELECT projet_id, list_filter([
+      CASE WHEN code_insee IS NULL THEN 'code_insee' END,
+      CASE WHEN surface_m2 IS NULL OR surface_m2 <= 0 THEN 'surface_m2' END,
+      CASE WHEN nb_pieces IS NULL OR nb_pieces < 1 THEN 'nb_pieces' END,
+      CASE WHEN nb_logements IS NULL OR nb_logements < 1 THEN 'nb_logements' END], lambda x: x IS NOT NULL) AS reasons
+  FROM pr)"""
+
+HOUSING_IMPACT_SQL = _with(_PROJECTS) + f"""
+SELECT projet_id, {_round('c', 2)} AS enfants_estimes, {_round('c * CAST(0.45 AS DOUBLE)', 2)} AS maternelle_estimee,
+       {_round('c * (CAST(1 AS DOUBLE) - CAST(0.45 AS DOUBLE))', 2)} AS elementaire_estimee,
+       {_round('c / CAST(25 AS DOUBLE)', 2)} AS classes_supplementaires
+FROM (
+  SELECT projet_id,
+         nb_logements * CAST(0.35 AS DOUBLE)
+         * (CASE WHEN surface_m2 > 0 THEN least(surface_m2 / CAST(80 AS DOUBLE), CAST(2 AS DOUBLE)) ELSE CAST(1 AS DOUBLE) END)
+         * (CASE WHEN nb_pieces > 0 THEN least(nb_pieces / CAST(4 AS DOUBLE), CAST(1.5 AS DOUBLE)) ELSE CAST(1 AS DOUBLE) END) AS c
+  FROM pr
+  WHERE code_insee IS NOT NULL AND surface_m2 > 0 AND nb_pieces >= 1 AND nb_logements >= 1)"""
+
+_FM_ROWS = FEATURE_MATRIX_SQL.replace("SELECT code_insee, rentree, CAST(population", "SELECT * FROM (SELECT code_insee, rentree, CAST(population", 1) + ")"
+
+GROUP_HOLDOUT_SQL = f"""
+WITH g AS (SELECT DISTINCT code_insee FROM ({_FM_ROWS})),
+r AS (SELECT code_insee, row_number() OVER (ORDER BY md5('42:' || code_insee), code_insee) AS rk,
+             count(*) OVER () AS n FROM g)
+SELECT code_insee, rk <= greatest(1, floor(n * 0.2)) AS is_test FROM r"""
+
+_ROW_RANKS = f"""
+WITH k AS (SELECT code_insee, rentree FROM ({_FM_ROWS})),
+r AS (SELECT code_insee, rentree,
+             row_number() OVER (ORDER BY md5('42:' || code_insee || ':' || CAST(rentree AS VARCHAR)), code_insee, rentree) AS rk,
+             count(*) OVER () AS n FROM k)"""
+
+ROW_HOLDOUT_SQL = _ROW_RANKS + """
+SELECT code_insee, rentree, rk <= ceil(n * 0.2) AS is_test FROM r"""
+
+_FOLDS = """
+f AS (SELECT code_insee, rentree, n // 5 AS q, n % 5 AS rem, rk - 1 AS pos FROM r),
+folds AS (SELECT code_insee, rentree,
+                 CAST(CASE WHEN pos < rem * (q + 1) THEN pos // (q + 1) ELSE rem + (pos - rem * (q + 1)) // q END AS INTEGER) AS fold
+          FROM f)"""
+
+ROW_KFOLD_SQL = _ROW_RANKS + "," + _FOLDS + "\nSELECT * FROM folds"
+
+FOLD_MEMBERSHIP_SQL = _ROW_RANKS + "," + _FOLDS + """
+SELECT code_insee, """ + ", ".join(
+    f"CAST(max(CASE WHEN fold = {i} THEN 1 ELSE 0 END) AS INTEGER) AS fold_{i}" for i in range(5)
+) + ", CAST(" + " + ".join(f"max(CASE WHEN fold = {i} THEN 1 ELSE 0 END)" for i in range(5)) + """ AS INTEGER) AS n_folds
+FROM folds GROUP BY code_insee"""
+
 # Queries whose row order is part of the result; the others are compared as sets of rows.
 ORDERED = {"list_municipalities", "demographic_profile", "entity_history", "collinear_pairs"}
 
@@ -508,4 +567,10 @@ REFERENCE_SQL = {
     "iqr_outliers": IQR_OUTLIERS_SQL,
     "value_counts": VALUE_COUNTS_SQL,
     "constraint_violations": CONSTRAINT_VIOLATIONS_SQL,
+    "validate_projects": VALIDATE_PROJECTS_SQL,
+    "housing_impact": HOUSING_IMPACT_SQL,
+    "group_holdout": GROUP_HOLDOUT_SQL,
+    "row_holdout": ROW_HOLDOUT_SQL,
+    "row_kfold": ROW_KFOLD_SQL,
+    "fold_membership": FOLD_MEMBERSHIP_SQL,
 }

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import pytest
 
-from panelcast.plans import forecasting, loading, reporting
+from panelcast.plans import forecasting, loading, modelling, reporting
 from panelcast.plans.reference_sql import ORDERED, REFERENCE_SQL
 from tests.compare import assert_same_rows, duck
 
-MODULES = (loading, reporting, forecasting)
+MODULES = (loading, reporting, forecasting, modelling)
 JOBS = {name: next(getattr(m, name) for m in MODULES if hasattr(m, name)) for name in REFERENCE_SQL}
 
 
