@@ -516,6 +516,42 @@ SELECT code_insee, """ + ", ".join(
 ) + ", CAST(" + " + ".join(f"max(CASE WHEN fold = {i} THEN 1 ELSE 0 END)" for i in range(5)) + """ AS INTEGER) AS n_folds
 FROM folds GROUP BY code_insee"""
 
+_RAW_TABLES = ["municipalities", "municipal_stats", "name_aliases", "population_census", "etl_runs",
+               "school_enrolment", "property_sales", "building_permits", "parcel_dwellings", "buildings",
+               "housing_projects"]
+
+_MISSING = ("CASE WHEN COLUMNS(*) IS NULL OR (typeof(COLUMNS(*)) IN ('DOUBLE', 'FLOAT') "
+            "AND isnan(TRY_CAST(COLUMNS(*) AS DOUBLE))) THEN 1 ELSE 0 END")
+
+TABLE_VOLUMES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS n_rows, "
+    f"CAST((SELECT count(*) FROM information_schema.columns WHERE table_name = '{t}') AS INTEGER) AS n_columns"
+    for t in _RAW_TABLES
+)
+
+MISSING_REPORT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, column_name, {_round(f'100.0 * n / (SELECT count(*) FROM {t})', 2)} AS pct_null "
+    f"FROM (UNPIVOT (SELECT sum({_MISSING}) FROM {t}) ON COLUMNS(*) INTO NAME column_name VALUE n) WHERE n > 0"
+    for t in _RAW_TABLES
+)
+
+_KEYS = {
+    "municipalities": ["code_insee"], "municipal_stats": ["code_insee"], "name_aliases": ["alias", "lookup"],
+    "population_census": ["code_geographique", "tranche_age", "nationalite", "sexe"],
+    "etl_runs": ["table_name", "loaded_at"], "school_enrolment": ["rentree_scolaire", "numero_ecole"],
+    "property_sales": ["idmutation"], "building_permits": ["numero_permis"], "parcel_dwellings": ["parcelle"],
+    "buildings": ["id_bati3d"], "housing_projects": ["projet_id"],
+}
+
+KEY_QUALITY_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS n_rows,
+       (SELECT count(*) FROM {t}) - (SELECT count(DISTINCT row({', '.join(k)})) FROM {t}) AS surplus_rows,
+       CASE WHEN (SELECT count(*) FROM {t}) > 0 THEN 100.0 * (SELECT sum(n) FROM (UNPIVOT (SELECT sum({_MISSING}) FROM {t})
+            ON COLUMNS(*) INTO NAME c VALUE n)) / ((SELECT count(*) FROM {t})
+            * (SELECT count(*) FROM information_schema.columns WHERE table_name = '{t}')) END AS pct_null_cells"""
+    for t, k in _KEYS.items()
+)
+
 # Queries whose row order is part of the result; the others are compared as sets of rows.
 ORDERED = {"list_municipalities", "demographic_profile", "entity_history", "collinear_pairs"}
 
@@ -573,4 +609,7 @@ REFERENCE_SQL = {
     "row_holdout": ROW_HOLDOUT_SQL,
     "row_kfold": ROW_KFOLD_SQL,
     "fold_membership": FOLD_MEMBERSHIP_SQL,
+    "table_volumes": TABLE_VOLUMES_SQL,
+    "missing_report": MISSING_REPORT_SQL,
+    "key_quality": KEY_QUALITY_SQL,
 }
