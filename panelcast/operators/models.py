@@ -37,6 +37,11 @@ DEFAULT_PARAMS = {
 # Deepest tree MLlib accepts; stands in for "no depth limit".
 MAX_TREE_DEPTH = 30
 
+# Training rows per task for tree fits.  Each boosting stage runs several
+# small jobs, so a panel-sized training set fits fastest in one task, while a
+# large one still spreads over many.
+ROWS_PER_TREE_TASK = 100_000
+
 
 def _subset_strategy(value) -> str:
     if value in ("sqrt", "log2"):
@@ -53,7 +58,7 @@ def tree_estimator(family: str, params: dict, features_col: str, label: str, pre
     common = dict(
         featuresCol=features_col, labelCol=label, predictionCol=prediction, maxDepth=depth,
         minInstancesPerNode=int(params.get("min_samples_leaf", 1)), seed=int(params.get("seed", 42)),
-        maxBins=64, cacheNodeIds=True,
+        maxBins=32, cacheNodeIds=False, checkpointInterval=25,
     )
     if family == "random_forest":
         return RandomForestRegressor(
@@ -129,7 +134,13 @@ def fit_model(rows: DataFrame, features: Sequence[str], target: str, family: str
         return FittedModel(family, params, features, target, linear=lin)
     assembler = VectorAssembler(inputCols=features, outputCol="_features")
     est = tree_estimator(family, params, "_features", target, "prediction")
-    pipe = Pipeline(stages=[assembler, est]).fit(data)
+    n_rows = data.count()
+    tasks = max(1, min(data.rdd.getNumPartitions(), -(-n_rows // ROWS_PER_TREE_TASK)))
+    sized = data.coalesce(tasks).persist()
+    try:
+        pipe = Pipeline(stages=[assembler, est]).fit(sized)
+    finally:
+        sized.unpersist()
     return FittedModel(family, params, features, target, pipeline=pipe)
 
 
