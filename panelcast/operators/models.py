@@ -52,7 +52,7 @@ def _subset_strategy(value) -> str:
 
 
 def tree_estimator(family: str, params: dict, features_col: str, label: str, prediction: str):
-    """The MLlib estimator for a tree family with reference-style parameters."""
+    """The MLlib estimator for a tree family, from scikit-learn-style parameter names."""
     depth = params.get("max_depth")
     depth = MAX_TREE_DEPTH if depth is None else min(int(depth), MAX_TREE_DEPTH)
     common = dict(
@@ -144,7 +144,7 @@ def fit_model(rows: DataFrame, features: Sequence[str], target: str, family: str
     return FittedModel(family, params, features, target, pipeline=pipe)
 
 
-def run_parallel(tasks: Sequence[Callable[[], object]], max_workers: int = 8) -> list:
+def run_parallel(tasks: Sequence[Callable[[], object]], max_workers: int = 16) -> list:
     """Run independent Spark jobs from driver threads; results keep the task order."""
     if len(tasks) <= 1:
         return [t() for t in tasks]

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from panelcast.functions.columns import py_round
 from panelcast.operators.features import serving_lags
 from panelcast.operators.models import FittedModel
+from panelcast.session import DIMENSION_ROW_LIMIT, bounded_broadcast
 from panelcast.plans.enrolment import (
     CHILDREN_PER_DWELLING,
     ENTITY,
@@ -110,7 +111,8 @@ def score_projects(projects: DataFrame, entity_scores: DataFrame, strict: bool =
         ENTITY, "nom_commune", F.col("pred_maternelle").alias("effectif_maternelle_commune"),
         F.col("pred_elementaire").alias("effectif_elementaire_commune"), F.lit(True).alias("_known"),
     )
-    joined = valid.join(scores, ENTITY, "left").withColumn("known", F.coalesce(F.col("_known"), F.lit(False)))
+    # One score row per municipality: a bounded table, broadcast after its size check.
+    joined = valid.join(bounded_broadcast(scores, DIMENSION_ROW_LIMIT), ENTITY, "left").withColumn("known", F.coalesce(F.col("_known"), F.lit(False)))
     if strict:
         joined = joined.withColumn(
             "known", F.when(F.col("known"), F.col("known")).otherwise(F.raise_error(F.concat(F.lit("unknown municipality code "), F.col(ENTITY))).cast("boolean"))

@@ -56,7 +56,7 @@ def sample_grid(grid: dict, n_iter: int, seed: int) -> list[dict]:
 
 def random_search(
     rows: DataFrame, features: Sequence[str], target: str, family: str, n_iter: int = 20, seed: int = 42,
-    fold_col: str = "fold", max_workers: int = 8,
+    fold_col: str = "fold", max_workers: int = 16,
 ) -> tuple[dict, float, list[dict]]:
     """Best parameters by mean test R^2 over the folds in ``fold_col`` (first sampled wins ties)."""
     grid = PARAM_GRIDS.get(family)
@@ -87,7 +87,7 @@ def random_search(
 
 def leaderboard(
     rows: DataFrame, features: Sequence[str], targets: Sequence[str], test_flags: DataFrame,
-    keys: Sequence[str] = ("code_insee", "rentree"), max_workers: int = 8,
+    keys: Sequence[str] = ("code_insee", "rentree"), max_workers: int = 16,
 ) -> DataFrame:
     """Untuned families x targets fitted on train rows and scored on test rows, ranked by R^2."""
     flagged = rows.join(test_flags, list(keys))
@@ -147,7 +147,7 @@ SELECTION_SCHEMA = (
 def train_and_select(
     rows: DataFrame, features: Sequence[str], targets: Sequence[str], store: str, key: str = "code_insee",
     order: Sequence[str] = ("code_insee", "rentree"), n_iter: int = 20, k: int = 5, test_size: float = 0.2,
-    seed: int = 42, max_workers: int = 8,
+    seed: int = 42, max_workers: int = 16,
 ) -> DataFrame:
     """Tune, gate, score and save one model per target under ``store``; return the selection table.
 

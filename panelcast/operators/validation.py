@@ -28,7 +28,7 @@ def _alpha(family: str, params: dict | None) -> float:
 
 def cv_scores(
     rows: DataFrame, features: Sequence[str], target: str, family: str, params: dict | None = None,
-    fold_col: str = "fold", max_workers: int = 8,
+    fold_col: str = "fold", max_workers: int = 16,
 ) -> list[dict]:
     """Per fold: train R^2 and test R^2 of a model fitted on the other folds, and the test size."""
     features = list(features)
@@ -74,7 +74,7 @@ def summarize_cv(scores: list[dict]) -> dict:
 
 def out_of_fold(
     rows: DataFrame, features: Sequence[str], target: str, family: str, params: dict | None = None,
-    fold_col: str = "fold", out: str = "prediction", max_workers: int = 8,
+    fold_col: str = "fold", out: str = "prediction", max_workers: int = 16,
 ) -> DataFrame:
     """Rows with the prediction of the model fitted on all other folds."""
     features = list(features)
@@ -147,7 +147,7 @@ def error_histogram(errors: DataFrame, value: str = "error", bins: int = 30, gro
 
 def expanding_backtest(
     rows: DataFrame, features: Sequence[str], target: str, family: str = "gradient_boosting",
-    params: dict | None = None, period: str = "rentree", key: str = "code_insee", max_workers: int = 8,
+    params: dict | None = None, period: str = "rentree", key: str = "code_insee", max_workers: int = 16,
 ) -> list[dict]:
     """Expanding-window folds over rows sorted by period then key; each fold tests the next block."""
     features = list(features)
@@ -178,3 +178,35 @@ def expanding_backtest(
         return run
 
     return run_parallel([one(i) for i in range(k)], max_workers)
+
+
+def out_of_fold_linear(
+    rows: DataFrame, features: Sequence[str], targets: Sequence[str], fold_col: str = "fold", alpha: float = 0.0,
+) -> DataFrame:
+    """Long-format (target, y, prediction) out-of-fold least squares for several targets at once.
+
+    One grouped moments pass over features and all targets serves every
+    (target, fold) fit; predictions are column expressions over a broadcast
+    table of per-fold coefficients, one row per fold and target.
+    """
+    features = list(features)
+    targets = list(targets)
+    data = rows.dropna(subset=features + targets)
+    per_fold = collect_moments(data, features + targets, group=fold_col)
+    p = len(features)
+    coef_rows = []
+    for f in per_fold:
+        train = Moments.merge([m for g, m in per_fold.items() if g != f])
+        for ti, t in enumerate(targets):
+            model = fit_from_moments(train, features, p + ti, alpha)
+            coef_rows.append((f, t, float(model.intercept), [float(b) for b in model.coef]))
+    coefs = rows.sparkSession.createDataFrame(coef_rows, f"{fold_col} int, target string, _b0 double, _b array<double>")
+    stacked = data.select(
+        fold_col, *features,
+        F.explode(F.array(*[F.struct(F.lit(t).alias("target"), F.col(t).cast("double").alias("y")) for t in targets])).alias("_t"),
+    ).select(fold_col, *features, "_t.target", "_t.y")
+    pred = F.col("_b0")
+    for j, name in enumerate(features):
+        pred = pred + F.col("_b")[j] * F.col(name).cast("double")
+    # Folds x targets coefficient rows: a bounded broadcast.
+    return stacked.join(F.broadcast(coefs), [fold_col, "target"]).select("target", "y", pred.alias("prediction"))

@@ -82,15 +82,7 @@ def cross_validate(spark: SparkSession, root: str, target: str = DEFAULT_TARGET,
 
 def _oof_linear(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     rows, feats = model_rows(EnrolmentWorkspace(spark, root))
-    folded = _with_group_folds(rows, k)
-    parts = []
-    for t in TARGETS:
-        scored = validation.out_of_fold(folded, feats, t, "linear_regression")
-        parts.append(scored.select(F.lit(t).alias("target"), F.col(t).alias("y"), F.col("prediction")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return validation.out_of_fold_linear(_with_group_folds(rows, k), feats, TARGETS)
 
 
 def regression_metrics(spark: SparkSession, root: str) -> DataFrame:
