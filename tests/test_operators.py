@@ -247,3 +247,15 @@ def test_validate_projects_reasons(spark):
     assert got[1] == (True, [])
     assert got[2] == (False, ["code_insee", "surface_m2", "nb_pieces", "nb_logements"])
     assert got[3] == (True, [])
+
+
+def test_shapiro_wilk_published_example(spark):
+    from panelcast.operators.diagnostics import shapiro_wilk
+
+    weights = [148, 154, 158, 160, 161, 162, 166, 170, 182, 195, 236]
+    df = spark.createDataFrame([(float(w),) for w in weights], "x double")
+    out = shapiro_wilk(df, "x")
+    assert out["statistic"] == pytest.approx(0.7888, abs=2e-3)
+    assert 0.003 < out["p_value"] < 0.008
+    normalish = spark.createDataFrame([(float(v),) for v in np.random.default_rng(1).normal(size=400)], "x double")
+    assert shapiro_wilk(normalish, "x")["p_value"] > 0.05
