@@ -251,3 +251,20 @@ def row_kfold(spark: SparkSession, root: str, k: int = 5, seed: int = 42) -> Dat
 
 def fold_membership(spark: SparkSession, root: str, k: int = 5, seed: int = 42) -> DataFrame:
     return splits.fold_membership(row_kfold(spark, root, k, seed), ENTITY, k)
+
+
+def holdout_overlap(spark: SparkSession, root: str, test_size: float = 0.2, seed: int = 42) -> DataFrame:
+    """Municipalities on both sides of the row holdout and of the group holdout (the latter is zero)."""
+    rows = _model_rows(spark, root)
+    by_rows = rows.join(splits.row_holdout(rows, (ENTITY, PERIOD), test_size, seed), [ENTITY, PERIOD])
+    by_groups = rows.join(splits.group_holdout(rows, ENTITY, test_size, seed), ENTITY)
+    parts = []
+    for scheme, flagged in (("row", by_rows), ("grouped", by_groups)):
+        train, test = flagged.filter(~F.col("is_test")), flagged.filter(F.col("is_test"))
+        parts.append(
+            splits.split_overlap(train, test, ENTITY).agg(F.count(F.lit(1)).alias("n_shared")).select(
+                F.lit(scheme).alias("scheme"), "n_shared",
+                test.select(F.count_distinct(ENTITY)).scalar().alias("n_test_entities"),
+            )
+        )
+    return _union(parts)
