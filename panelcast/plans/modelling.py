@@ -133,18 +133,31 @@ def shapiro_wilk_test(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+_LEADERBOARDS: dict[str, list] = {}
+
+
 def model_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     """Four untuned families x three targets on one seeded 20% row holdout, ranked by R^2."""
     rows, feats = model_rows(EnrolmentWorkspace(spark, root))
     if rows.count() < 20:
         raise ValueError("the leaderboard needs at least 20 rows")
     flags = splits.row_holdout(rows, ORDER, 0.2, 42)
-    return training.leaderboard(rows, feats, TARGETS, flags, ORDER)
+    board = training.leaderboard(rows, feats, TARGETS, flags, ORDER)
+    _LEADERBOARDS[root] = board.collect()
+    return spark.createDataFrame(_LEADERBOARDS[root], board.schema)
 
 
 def best_per_target(spark: SparkSession, root: str) -> DataFrame:
-    """Leaderboard winner per target."""
-    return training.best_per_target(model_leaderboard(spark, root))
+    """Leaderboard winner per target (reusing this process's leaderboard for ``root`` if there is one)."""
+    if root in _LEADERBOARDS:
+        board = spark.createDataFrame(_LEADERBOARDS[root], model_leaderboard_schema())
+    else:
+        board = model_leaderboard(spark, root)
+    return training.best_per_target(board)
+
+
+def model_leaderboard_schema() -> str:
+    return "target string, model_name string, rmse double, mae double, r2 double, mape double, rank int"
 
 
 def validation_curve(spark: SparkSession, root: str, target: str = DEFAULT_TARGET) -> DataFrame:
