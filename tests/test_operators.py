@@ -259,3 +259,22 @@ def test_shapiro_wilk_published_example(spark):
     assert 0.003 < out["p_value"] < 0.008
     normalish = spark.createDataFrame([(float(v),) for v in np.random.default_rng(1).normal(size=400)], "x double")
     assert shapiro_wilk(normalish, "x")["p_value"] > 0.05
+
+
+def test_expanding_backtest_fold_boundaries(spark):
+    from panelcast.operators.validation import expanding_backtest
+
+    # Made-up panel: 6 years x 9 municipalities with a linear target.
+    rows = [(f"c{c}", 2015 + y, float(c + y), float(2 * (c + y) + 1)) for c in range(9) for y in range(6)]
+    df = spark.createDataFrame(rows, "code_insee string, rentree int, x double, t double")
+    folds = expanding_backtest(df, ["x"], "t", family="linear_regression")
+    n, k = 54, 4
+    t = n // (k + 1)
+    assert [f["n_test"] for f in folds] == [t] * k
+    ordered = sorted(rows, key=lambda r: (r[1], r[0]))
+    for f in folds:
+        lo = n - (k - f["fold"]) * t
+        hi = n - (k - f["fold"] - 1) * t - 1
+        assert (f["test_start"], f["test_end"]) == (ordered[lo][1], ordered[hi][1])
+        assert (f["train_start"], f["train_end"]) == (ordered[0][1], ordered[lo - 1][1])
+        assert f["r2"] == pytest.approx(1.0)
