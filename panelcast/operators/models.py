@@ -58,7 +58,7 @@ def tree_estimator(family: str, params: dict, features_col: str, label: str, pre
     common = dict(
         featuresCol=features_col, labelCol=label, predictionCol=prediction, maxDepth=depth,
         minInstancesPerNode=int(params.get("min_samples_leaf", 1)), seed=int(params.get("seed", 42)),
-        maxBins=32, cacheNodeIds=False, checkpointInterval=25,
+        maxBins=32, cacheNodeIds=False,
     )
     if family == "random_forest":
         return RandomForestRegressor(
