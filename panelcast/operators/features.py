@@ -116,6 +116,7 @@ def lag_columns(
 
 
 def lag_feature_names(targets: Sequence[str] = TARGETS, lags=LAGS, window: int = ROLLING_WINDOW) -> list[str]:
+    """Lag feature names in model order: per target its lags, trailing mean, then last change."""
     names = []
     for t in targets:
         names += [f"{t}_lag{k}" for k in lags] + [f"{t}_rolling_mean{window}", f"{t}_delta1"]
@@ -123,6 +124,7 @@ def lag_feature_names(targets: Sequence[str] = TARGETS, lags=LAGS, window: int =
 
 
 def add_lags(df: DataFrame, targets: Sequence[str] = TARGETS) -> DataFrame:
+    """Add the lag features of every target present in ``df``."""
     return df.withColumns(lag_columns(targets, present=df.columns))
 
 

@@ -108,6 +108,7 @@ def solve_ridge(m: Moments, n_features: int, target_index: int, alpha: float) ->
 def fit_from_moments(
     m: Moments, features: Sequence[str], target_index: int, alpha: float = 0.0
 ) -> LinearModel:
+    """The model solved from moments ``m`` whose column ``target_index`` is the target."""
     intercept, coef = solve_ridge(m, len(features), target_index, alpha)
     return LinearModel(list(features), intercept, coef)
 

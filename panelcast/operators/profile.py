@@ -23,6 +23,7 @@ NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType
 
 
 def numeric_columns(df: DataFrame) -> list[str]:
+    """Names of the numeric columns of ``df``, in order."""
     return [f.name for f in df.schema.fields if isinstance(f.dataType, NUMERIC_TYPES)]
 
 

@@ -157,6 +157,7 @@ def best_per_target(spark: SparkSession, root: str) -> DataFrame:
 
 
 def model_leaderboard_schema() -> str:
+    """Column types of the leaderboard table."""
     return "target string, model_name string, rmse double, mae double, r2 double, mape double, rank int"
 
 
