@@ -183,22 +183,41 @@ def validation_curve(spark: SparkSession, root: str, target: str = DEFAULT_TARGE
 
 
 def compare_cv_schemes(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
-    """Shuffled row folds against grouped folds for boosted trees (200 stages) per target."""
+    """Shuffled row folds against grouped folds for boosted trees (200 stages) per target.
+
+    All (target, scheme, fold) fits are independent tasks in one pool of
+    concurrent fits; each reports train and test R^2 from one aggregate.
+    """
     rows, feats = model_rows(EnrolmentWorkspace(spark, root))
     schemes = {
-        "shuffled": rows.join(splits.row_kfold(rows, ORDER, k, 42), list(ORDER)),
-        "grouped": _with_group_folds(rows, k),
+        "shuffled": cut_lineage(rows.join(splits.row_kfold(rows, ORDER, k, 42), list(ORDER))),
+        "grouped": cut_lineage(_with_group_folds(rows, k)),
     }
+    folds = {s: [r[0] for r in d.select("fold").distinct().orderBy("fold").collect()] for s, d in schemes.items()}
     params = {"n_estimators": 200, "max_depth": 4, "learning_rate": 0.1}
-    jobs = [(t, s) for t in TARGETS for s in schemes]
-    results = run_parallel(
-        [(lambda t=t, s=s: validation.summarize_cv(
-            validation.cv_scores(cut_lineage(schemes[s]), feats, t, "gradient_boosting", params, max_workers=5)))
-         for t, s in jobs],
-        max_workers=2,
-    )
-    out = [(t, s, r["mean_train_r2"], r["mean_test_r2"], r["std_test_r2"], r["overfit_gap"])
-           for (t, s), r in zip(jobs, results)]
+
+    def fit_fold(target, data, f):
+        def run():
+            model = fit_model(data.filter(F.col("fold") != f), feats, target, "gradient_boosting", params)
+            scored = model.transform(data).withColumn("_is_test", F.col("fold") == f)
+            sums = {r["_is_test"]: r for r in r2_sums(scored, target, group="_is_test").collect()}
+            return {"fold": int(f), "train_r2": float(sums[False]["r2"]), "test_r2": float(sums[True]["r2"])}
+        return run
+
+    keys, tasks = [], []
+    for target in TARGETS:
+        for scheme, data in schemes.items():
+            for f in folds[scheme]:
+                keys.append((target, scheme))
+                tasks.append(fit_fold(target, data, f))
+    scores = run_parallel(tasks)
+    grouped: dict[tuple, list[dict]] = {}
+    for key, score in zip(keys, scores):
+        grouped.setdefault(key, []).append(score)
+    out = []
+    for (target, scheme), per_fold in grouped.items():
+        r = validation.summarize_cv(per_fold)
+        out.append((target, scheme, r["mean_train_r2"], r["mean_test_r2"], r["std_test_r2"], r["overfit_gap"]))
     return spark.createDataFrame(
         out, "target string, scheme string, mean_train_r2 double, mean_test_r2 double, std_test_r2 double, "
              "overfit_gap double"
@@ -217,7 +236,11 @@ def expanding_backtest(spark: SparkSession, root: str, target: str = DEFAULT_TAR
 
 
 def feature_set_ablation(spark: SparkSession, root: str, k: int = 5, min_rows: int = 20) -> DataFrame:
-    """Five-fold R^2 of boosted trees per target and feature set, with and without lags."""
+    """Five-fold R^2 of boosted trees per target and feature set, with and without lags.
+
+    Every (target, feature set, fold) fit is an independent task; all of them
+    share one pool of concurrent fits.
+    """
     ws = EnrolmentWorkspace(spark, root)
     base_rows = feat.add_interactions(feat.training_rows(ws.panel))
     lagged = feat.add_lags(base_rows)
@@ -235,32 +258,43 @@ def feature_set_ablation(spark: SparkSession, root: str, k: int = 5, min_rows: i
         plans.append((f"{name}+lags", own, cols + lag_names))
     params = {"n_estimators": 100, "max_depth": 4, "learning_rate": 0.1}
 
-    def score(target, name, data, cols):
-        def run():
-            folded = cut_lineage(data.join(splits.row_kfold(data, ORDER, k, 42), list(ORDER)))
-            n = folded.count()
-            if n < min_rows:
-                return None
+    prepared = []
+    for name, data, cols in plans:
+        folded = cut_lineage(data.join(splits.row_kfold(data, ORDER, k, 42), list(ORDER)))
+        n = folded.count()
+        if n >= min_rows:
             folds = [r[0] for r in folded.select("fold").distinct().orderBy("fold").collect()]
-            tests = []
-            for f in folds:
-                train = folded.filter(F.col("fold") != f)
-                test = folded.filter(F.col("fold") == f)
-                if "code_insee_te" in cols:
-                    enc = feat.target_encode(train, target, ENTITY, 10.0)
-                    g = train.select(F.avg(target)).scalar()
-                    attach = enc.select(ENTITY, F.col("encoded").alias("code_insee_te"))
-                    train = train.join(attach, ENTITY, "left").withColumn("code_insee_te", F.coalesce("code_insee_te", g))
-                    test = test.join(attach, ENTITY, "left").withColumn("code_insee_te", F.coalesce("code_insee_te", g))
-                model = fit_model(train, cols, target, "gradient_boosting", params)
-                tests.append(float(r2_sums(model.transform(test), target).first()["r2"]))
-            mean = sum(tests) / len(tests)
-            std = (sum((x - mean) ** 2 for x in tests) / len(tests)) ** 0.5
-            return (target, name, n, mean, std)
+            prepared.append((name, folded, cols, n, folds))
+
+    def fit_fold(target, folded, cols, f):
+        def run():
+            train = folded.filter(F.col("fold") != f)
+            test = folded.filter(F.col("fold") == f)
+            if "code_insee_te" in cols:
+                enc = feat.target_encode(train, target, ENTITY, 10.0)
+                g = train.select(F.avg(target)).scalar()
+                attach = enc.select(ENTITY, F.col("encoded").alias("code_insee_te"))
+                train = train.join(attach, ENTITY, "left").withColumn("code_insee_te", F.coalesce("code_insee_te", g))
+                test = test.join(attach, ENTITY, "left").withColumn("code_insee_te", F.coalesce("code_insee_te", g))
+            model = fit_model(train, cols, target, "gradient_boosting", params)
+            return float(r2_sums(model.transform(test), target).first()["r2"])
         return run
 
-    tasks = [score(t, name, data, cols) for t in TARGETS for name, data, cols in plans]
-    results = [r for r in run_parallel(tasks, max_workers=8) if r is not None]
+    keys, tasks = [], []
+    for target in TARGETS:
+        for name, folded, cols, n, folds in prepared:
+            for f in folds:
+                keys.append((target, name, n))
+                tasks.append(fit_fold(target, folded, cols, f))
+    scores = run_parallel(tasks)
+    grouped: dict[tuple, list[float]] = {}
+    for key, score in zip(keys, scores):
+        grouped.setdefault(key, []).append(score)
+    results = []
+    for (target, name, n), tests in grouped.items():
+        mean = sum(tests) / len(tests)
+        std = (sum((x - mean) ** 2 for x in tests) / len(tests)) ** 0.5
+        results.append((target, name, n, mean, std))
     return spark.createDataFrame(results, "target string, feature_set string, n_rows bigint, r2_mean double, r2_std double")
 
 
