@@ -10,3 +10,22 @@ def test_grouped_holdout_shares_no_municipality(spark, small_dir):
     assert got["grouped"].n_shared == 0
     assert got["row"].n_shared > 0
     assert got["grouped"].n_test_entities >= 1
+
+
+def test_forecasts_recover_a_planted_line(spark):
+    import pytest
+
+    from panelcast.operators.forecast import changepoint_forecast, linear_trend_forecast
+
+    # Made-up series: one municipality growing by exactly 7 pupils a year, one with a single year.
+    rows = [("35001", 2014 + i, 100.0 + 7 * i) for i in range(8)] + [("35002", 2020, 50.0)]
+    panel = spark.createDataFrame(rows, "code_insee string, rentree int, t double")
+    lines = {(r.code_insee, r.rentree): r for r in linear_trend_forecast(panel, "t", 5).collect()}
+    assert ("35002", 2020) not in lines
+    assert lines[("35001", 2026)].kind == "forecast"
+    assert lines[("35001", 2026)].value == pytest.approx(100.0 + 7 * 12)
+    assert lines[("35001", 2014)].slope == pytest.approx(7.0)
+    trend = {(r.code_insee, r.rentree): r for r in changepoint_forecast(panel, "t", 5).collect()}
+    future = trend[("35001", 2026)]
+    assert future.kind == "forecast" and future.yhat == pytest.approx(184.0, rel=1e-3)
+    assert future.yhat_lower <= future.yhat <= future.yhat_upper
