@@ -29,3 +29,24 @@ def test_forecasts_recover_a_planted_line(spark):
     future = trend[("35001", 2026)]
     assert future.kind == "forecast" and future.yhat == pytest.approx(184.0, rel=1e-3)
     assert future.yhat_lower <= future.yhat <= future.yhat_upper
+
+
+def test_permutation_shap_is_exact_for_a_linear_model(spark):
+    import numpy as np
+    import pytest
+
+    from panelcast.operators.explain import permutation_shap
+    from panelcast.operators.linear import LinearModel
+    from panelcast.operators.models import FittedModel
+
+    rng = np.random.default_rng(3)
+    rows = [(f"c{i}", 2020, *map(float, rng.normal(size=3))) for i in range(12)]
+    df = spark.createDataFrame(rows, "code_insee string, rentree int, a double, b double, c double")
+    beta = np.array([2.0, -1.0, 0.5])
+    model = FittedModel("linear_regression", {}, ["a", "b", "c"], "y", linear=LinearModel(["a", "b", "c"], 3.0, beta))
+    out = permutation_shap(df, model, ["code_insee", "rentree"], background=12).collect()
+    mean = np.array([[r[2], r[3], r[4]] for r in rows]).mean(axis=0)
+    x = {r[0]: np.array(r[2:]) for r in rows}
+    for r in out:
+        j = ["a", "b", "c"].index(r.feature)
+        assert r.shap_value == pytest.approx(beta[j] * (x[r.code_insee][j] - mean[j]), abs=1e-9)
