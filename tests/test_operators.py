@@ -278,3 +278,45 @@ def test_expanding_backtest_fold_boundaries(spark):
         assert (f["test_start"], f["test_end"]) == (ordered[lo][1], ordered[hi][1])
         assert (f["train_start"], f["train_end"]) == (ordered[0][1], ordered[lo - 1][1])
         assert f["r2"] == pytest.approx(1.0)
+
+
+def test_tree_contributions_match_brute_force_shapley():
+    import itertools
+
+    from panelcast.operators.explain import expected_value, tree_contributions
+
+    # Hand-built tree on three features: node arrays with children, split feature, threshold, leaf value, cover.
+    tree = {
+        "left": np.array([1, 3, 5, -1, -1, -1, -1]),
+        "right": np.array([2, 4, 6, -1, -1, -1, -1]),
+        "feature": np.array([0, 1, 2, -1, -1, -1, -1]),
+        "threshold": np.array([0.5, 1.5, -0.5, 0, 0, 0, 0]),
+        "value": np.array([0.0, 0.0, 0.0, 10.0, 20.0, -5.0, 7.0]),
+        "cover": np.array([100.0, 60.0, 40.0, 45.0, 15.0, 10.0, 30.0]),
+    }
+
+    def value(x, known):
+        def walk(node):
+            if tree["left"][node] < 0:
+                return tree["value"][node]
+            d = tree["feature"][node]
+            left, right = tree["left"][node], tree["right"][node]
+            if d in known:
+                return walk(left if x[d] <= tree["threshold"][node] else right)
+            c = tree["cover"]
+            return (c[left] * walk(left) + c[right] * walk(right)) / c[node]
+        return walk(0)
+
+    p = 3
+    for x in (np.array([0.0, 2.0, 1.0]), np.array([1.0, 1.0, -1.0]), np.array([0.5, 1.5, -0.5])):
+        phi = np.zeros(p)
+        tree_contributions(x, tree, phi)
+        exact = np.zeros(p)
+        for j in range(p):
+            others = [k for k in range(p) if k != j]
+            for size in range(p):
+                for subset in itertools.combinations(others, size):
+                    w = math.factorial(size) * math.factorial(p - size - 1) / math.factorial(p)
+                    exact[j] += w * (value(x, set(subset) | {j}) - value(x, set(subset)))
+        assert phi == pytest.approx(exact, abs=1e-12)
+        assert expected_value(tree) + phi.sum() == pytest.approx(value(x, {0, 1, 2}), abs=1e-12)
