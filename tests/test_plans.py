@@ -50,3 +50,28 @@ def test_permutation_shap_is_exact_for_a_linear_model(spark):
     for r in out:
         j = ["a", "b", "c"].index(r.feature)
         assert r.shap_value == pytest.approx(beta[j] * (x[r.code_insee][j] - mean[j]), abs=1e-9)
+
+
+def test_panel_is_the_same_under_any_partitioning(spark, small_dir):
+    import os
+
+    from panelcast.operators.panel import build_panel
+    from panelcast.sources import loaders
+
+    def raw(name, parts):
+        return spark.read.parquet(os.path.join(small_dir, f"{name}.parquet")).repartition(parts)
+
+    def panel(parts):
+        munis = loaders.load_municipalities(raw("municipalities", parts))
+        aliases = raw("name_aliases", parts)
+        return build_panel(
+            loaders.load_schools(raw("school_enrolment", parts), munis, aliases), munis,
+            loaders.load_municipal_stats(raw("municipal_stats", parts)), loaders.load_sales(raw("property_sales", parts), aliases),
+            loaders.load_permits(raw("building_permits", parts), aliases), raw("parcel_dwellings", parts), raw("buildings", parts),
+        )
+
+    one = sorted(map(tuple, panel(1).collect()), key=str)
+    many = sorted(map(tuple, panel(13).collect()), key=str)
+    assert len(one) == len(many) > 0
+    for a, b in zip(one, many):
+        assert a[:2] == b[:2] and all(x == y or abs(x - y) < 1e-9 for x, y in zip(a[2:], b[2:]) if x is not None)
