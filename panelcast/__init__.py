@@ -6,4 +6,12 @@ and forecasts them, and scores housing projects.  Every operator takes and
 returns Spark DataFrames so that the work stays distributed.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __all__ = ["functions", "operators", "plans", "sources", "streaming"]
+
+# Functions that run on executors travel with their code, so the package need
+# not be installed there.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
