@@ -13,6 +13,11 @@ bucket are compared, except pairs that the triangle inequality rules out and
 pairs inside the bucket's largest component.  So a bucket of thousands of
 copies costs about one comparison for each, and no candidate pair is lost.
 Every link is confirmed on the full shingle sets.
+
+Crowded buckets also hold many variants that are close but not close enough.
+For their documents, rare shingles are told from common ones.  Two documents
+that share no rare shingle can be no more alike than their common ones allow,
+which rules most pairs out; those that share one are found through it.
 """
 
 from __future__ import annotations
@@ -29,6 +34,9 @@ from panelcast.llm.components import connected_components
 from panelcast.llm.words import lower_ascii, mix, spaced_words, split_words, text_buffer, windows
 from panelcast.session import cut_lineage
 
+CROWD = 64  # a bucket with more members is crowded
+RARE = 4  # a shingle in so many documents of crowded buckets, or fewer, is rare
+
 
 def _shingles(column: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct shingle hashes of each text, and where each text's shingles begin."""
@@ -107,31 +115,54 @@ def near_duplicates(
     classes = signed.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("class_id"))
     members = signed.select("doc_id", *same).join(classes, same, "left")
     chosen = signed.where("n_shingles > 0").join(classes.select("class_id"), F.col("doc_id") == F.col("class_id")).select(
-        "class_id", "groups")
+        "class_id", F.col("n_shingles").alias("size"), "groups")
 
     # Groups that at least two classes share; a class goes on only with some on either side.
-    grouped = chosen.select("class_id", F.posexplode("groups").alias("place", "value"))
+    grouped = chosen.select("class_id", "size", F.posexplode("groups").alias("place", "value"))
     shared = grouped.groupBy("place", "value").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    active = grouped.join(shared, ["place", "value"]).groupBy("class_id").agg(
-        F.collect_set(F.struct("place", "value")).alias("own"))
+    active = grouped.join(shared, ["place", "value"]).groupBy("class_id", "size").agg(
+        F.collect_set(F.struct("place", "value")).alias("held"))
 
     def side(of: Column) -> Column:
-        return F.filter("own", lambda g: of(g["place"]))
+        return F.filter("held", lambda g: of(g["place"]))
 
     keys = F.flatten(F.transform(side(lambda p: p < sides), lambda x: F.transform(
-        side(lambda p: p >= sides), lambda y: F.xxhash64(x["place"], x["value"], y["place"], y["value"]))))
-    tables = active.select("class_id", F.explode(keys).alias("bucket"))
-    leaders = tables.groupBy("bucket").agg(F.min("class_id").alias("leader"), F.max("class_id").alias("last")).where("leader < last")
-    buckets = cut_lineage(tables.join(leaders.drop("last"), "bucket"))
+        side(lambda p: p >= sides), lambda y: F.struct(
+            F.xxhash64(x["place"], x["value"], y["place"], y["value"]).alias("bucket"), x["place"].alias("one"), y["place"].alias("two")))))
+    tables = active.select("class_id", "size", F.inline(keys))
+    counts = tables.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
+    buckets = cut_lineage(tables.join(counts, "bucket").withColumn("crowded", F.col("members") > CROWD).drop("members"))
 
     wanted = buckets.select("class_id").distinct().withColumnRenamed("class_id", "_wanted")
     sets = cut_lineage(append_columns(
         documents.select(F.col(doc_id).alias("class_id"), F.col(text).alias("text"))
         .join(wanted, F.col("class_id") == F.col("_wanted"), "left_semi").dropDuplicates(["class_id"]),
         lambda part: {"shingles": _lists(*_shingles(part.column("text"), words))}, "shingles array<long>", keep=["class_id"]))
-
+    crowd = buckets.where("crowded").select("class_id").distinct()
+    held = sets.join(crowd, "class_id", "left_semi").select("class_id", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    rare = cut_lineage(held.join(held.groupBy("shingle").agg(F.count("*").alias("n")).where(F.col("n") <= RARE), "shingle"))
+    own = rare.groupBy("class_id").agg(F.count("*").alias("own"), F.first("size").alias("size"))
+
+    def possible(size: str, own: str, shared: Column = F.lit(0)) -> Column:
+        """Whether two sets can be alike enough, by their sizes and, where known for both, their rare shingles."""
+        common = F.least(F.col("size") - F.col("own"), F.col(size) - F.col(own)) + shared
+        most = F.coalesce(common, F.least("size", size))
+        return 100 * most >= similarity * (F.col("size") + F.col(size) - most)
+
+    other = rare.where("n > 1").select("shingle", F.col("class_id").alias("b"))
+    akin = (
+        rare.where("n > 1").join(other, "shingle").where("class_id < b").groupBy("class_id", "b").agg(F.count("*").alias("shared"))
+        .join(own, "class_id").join(own.select(F.col("class_id").alias("b"), F.col("own").alias("_own"), F.col("size").alias("_size")), "b")
+        .where(possible("_size", "_own", F.col("shared"))).select(F.col("class_id").alias("a"), "b"))
+    hopeless = F.col("crowded") & (100 * (F.col("size") - F.col("own")) < similarity * F.col("size"))
+    in_crowd = crowd.join(own.drop("size"), "class_id", "left").select("class_id", F.coalesce("own", F.lit(0)).alias("own"))
+    buckets = buckets.join(in_crowd, "class_id", "left").where(~F.coalesce(hopeless, F.lit(False)))
+    leaders = buckets.groupBy("bucket").agg(F.min(F.struct("class_id", "size", "own")).alias("first")).select(
+        "bucket", F.col("first.class_id").alias("leader"), F.col("first.size").alias("_size"), F.col("first.own").alias("_own"))
+    buckets = cut_lineage(buckets.join(leaders, "bucket"))
     first = cut_lineage(_compare(
-        buckets.where("leader < class_id").select(F.col("leader").alias("a"), F.col("class_id").alias("b")).distinct(),
+        buckets.where(F.col("leader") < F.col("class_id")).where(possible("_size", "_own"))
+        .select(F.col("leader").alias("a"), F.col("class_id").alias("b")).unionByName(akin).distinct(),
         sets, similarity))
     merged = connected_components(first.where("linked"))
 
@@ -139,16 +170,27 @@ def near_duplicates(
     placed = (
         buckets.join(first.select(F.col("a").alias("leader"), F.col("b").alias("class_id"), "distance"), ["leader", "class_id"], "left")
         .join(merged.withColumnRenamed("node", "class_id"), "class_id", "left")
-        .select("bucket", "class_id", F.coalesce("component", "class_id").alias("component"), F.coalesce("distance", F.lit(0.0)).alias("distance")))
+        .select("bucket", "one", "two", "class_id", "size", "own", F.coalesce("component", "class_id").alias("component"),
+                F.when(F.col("class_id") == F.col("leader"), 0.0).otherwise(F.col("distance")).alias("distance")))
     parts = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
     largest = parts.groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("top"), F.count("*").alias("parts")).where(
         "parts > 1").select("bucket", F.col("top.component").alias("top"))
-    mixed = cut_lineage(placed.join(largest, "bucket"))
+    mixed = cut_lineage(placed.join(largest, "bucket").join(chosen.drop("size"), "class_id"))
     near = (100 - similarity) / 100 + 1e-9
-    other = mixed.select("bucket", F.col("class_id").alias("b"), F.col("component").alias("_part"), F.col("distance").alias("_far"))
+    other = mixed.select("bucket", F.col("class_id").alias("b"), F.col("component").alias("_part"),
+                         F.col("distance").alias("_far"), F.col("size").alias("_size"), F.col("own").alias("_own"),
+                         F.col("groups").alias("_groups"))
+
+    def met(start: Column, stop: Column) -> Column:
+        """Whether two documents share a group at one of these places."""
+        return F.arrays_overlap(F.slice("groups", start + 1, stop - start), F.slice("_groups", start + 1, stop - start))
+
+    # A pair that meets in several buckets is taken from the first.
     rest = (
         mixed.where("component != top").join(other, "bucket")
-        .where((F.col("component") != F.col("_part")) & (F.abs(F.col("distance") - F.col("_far")) <= near))
+        .where((F.col("component") != F.col("_part")) & possible("_size", "_own"))
+        .where(F.coalesce(F.abs(F.col("distance") - F.col("_far")) <= near, F.lit(True)))
+        .where(~met(F.lit(0), F.col("one")) & ~met(F.lit(sides), F.col("two")))
         .select(F.least("class_id", "b").alias("a"), F.greatest("class_id", "b").alias("b")).distinct()
         .join(first.select("a", "b"), ["a", "b"], "left_anti"))
     second = _compare(rest, sets, similarity)
