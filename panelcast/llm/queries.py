@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm import chat_format, decontaminate, exact_dedup, language_id, mixing, near_dedup, quality
+from panelcast.llm import chat_format, decontaminate, exact_dedup, language_id, license_scan, mixing, near_dedup, quality, repeats
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -62,3 +62,13 @@ def find_benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
 def find_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Components of documents whose sets of three-word shingles are at least 85 percent alike."""
     return near_dedup.near_duplicates(table(spark, root, "documents"), words=3, similarity=85)
+
+
+def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without strings of 400 bytes that occur twice."""
+    return repeats.remove_repeats(table(spark, root, "documents"), return_bytes=False)
+
+
+def scan_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """License notices in documents, one row per document and license."""
+    return license_scan.find_licenses(table(spark, root, "documents"), license_scan.notices(spark))
