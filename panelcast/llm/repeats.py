@@ -1,7 +1,7 @@
 """Remove long passages that occur more than once anywhere in a corpus.
 
 A passage is a string of ``length`` bytes.  Equal passages hold the same
-anchor, the half-length string inside them with the smallest hash, so only
+anchor, the string of a third of their length with the smallest hash, so only
 texts around equal anchors have to be compared.  Consecutive passages with one
 anchor form a stretch.  Stretches that occur twice as a whole are settled by
 counting.  The others are cut out of their documents, brought together by
@@ -57,16 +57,16 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 def _stretches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Runs of passages with one anchor: where they lie, and hashes of the anchor and of the whole stretch."""
-    half = length // 2
+    third = length // 3
     for part in slices(batches, "text"):
         data, offsets = text_buffer(part.column("text"))
         if len(data) < length:
             continue
         prints = _Prints(data)
-        place = np.arange(len(data) - half + 1)
+        place = np.arange(len(data) - third + 1)
         bits = np.uint64(int(len(data)).bit_length())
-        ranked = (prints.of(place, place + half) >> bits << bits) | place.astype(np.uint64)
-        anchor = (_sliding_minimum(ranked, length - half + 1) & np.uint64((1 << int(bits)) - 1)).astype(np.int64)
+        ranked = (prints.of(place, place + third) >> bits << bits) | place.astype(np.uint64)
+        anchor = (_sliding_minimum(ranked, length - third + 1) & np.uint64((1 << int(bits)) - 1)).astype(np.int64)
         change = np.zeros(len(data) + 1, np.int64)
         long = np.flatnonzero(np.diff(offsets) >= length)
         change[offsets[long]] += 1
@@ -80,7 +80,7 @@ def _stretches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Re
         yield pa.RecordBatch.from_arrays([
             part.column("row_id").take(pa.array(row)), part.column("version").take(pa.array(row)), pa.array((first - offsets[row]).astype(np.int32)),
             pa.array((last - first + length).astype(np.int32)),
-            pa.array(prints.of(anchor[first], anchor[first] + half).view(np.int64)),
+            pa.array(prints.of(anchor[first], anchor[first] + third).view(np.int64)),
             pa.array(prints.of(first, last + length).view(np.int64))], ["row_id", "version", "start", "size", "anchor", "stretch"])
 
 
@@ -178,15 +178,19 @@ def remove_repeats(
         lambda batches: _stretches(batches, length),
         "row_id long, version int, start int, size int, anchor long, stretch long"))
 
-    known = found.groupBy("anchor", "stretch").agg(F.count("*").alias("times"), F.min(F.struct(*key, "start", "size")).alias("at"))
-    met = known.groupBy("anchor").agg(
-        F.count("*").alias("kinds"), F.sum("times").alias("places"), F.count_if(F.col("times") == 1).alias("singles")).where("places > 1")
-    known = cut_lineage(known.join(met, "anchor"))
+    often = found.groupBy("anchor").agg(F.count("*").alias("places")).where("places > 1").select("anchor")
+    found = cut_lineage(found.join(often, "anchor"))
+    known = found.groupBy("anchor", "stretch").agg(F.count("*").alias("times"))
+    kinds = known.groupBy("anchor").agg(F.count("*").alias("kinds"), F.count_if(F.col("times") == 1).alias("singles"))
+    known = cut_lineage(known.join(kinds, "anchor"))
     whole = found.join(known.where("times > 1").select("anchor", "stretch"), ["anchor", "stretch"]).select(
         *key, "start", (F.col("start") + F.col("size")).alias("stop"))
 
+    # One place of every different stretch that has to be compared.
+    open_ones = found.join(known.where("singles > 0 AND kinds > 1"), ["anchor", "stretch"]).groupBy(
+        "anchor", "stretch", "times", "kinds").agg(F.min(F.struct(*key, "start", "size")).alias("at"))
     shares = F.ceil(F.col("kinds") / CROWD)
-    open_ones = known.where("singles > 0 AND kinds > 1").select(
+    open_ones = open_ones.select(
         "at.*", "anchor", (F.col("times") == 1).alias("single"), (shares > 1).alias("split"),
         F.pmod(F.xxhash64("at"), shares).alias("share"))
     sorted_rows = (
