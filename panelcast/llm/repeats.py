@@ -29,7 +29,7 @@ from panelcast.llm.words import mix, powers, slices, text_buffer
 from panelcast.session import cut_lineage
 
 BASE = 0xD1342543DE82EF95
-CROWD = 256  # different stretches of one anchor that one suffix array takes
+CROWD = 4096  # different stretches of one anchor that one suffix array takes, about 2 MB
 BLOCK = 1 << 18
 
 

@@ -22,7 +22,8 @@ def suffix_array(data: bytes, depth: int) -> np.ndarray:
     """
     text = np.frombuffer(data, np.uint8)
     small = smaller_than_next(text)
-    direct = np.array(sorted(np.flatnonzero(small).tolist(), key=lambda i: data[i:i + depth]), np.int64)
+    direct = np.flatnonzero(small)
+    direct = direct[np.argsort(text[direct], kind="stable")]
     edges = np.searchsorted(text[direct], np.arange(257))
     waiting: list[list[np.ndarray]] = [[] for _ in range(256)]
     order = []
@@ -44,5 +45,6 @@ def suffix_array(data: bytes, depth: int) -> np.ndarray:
         while found.size:
             found = scan(found, byte)
         if edges[byte + 1] > edges[byte]:
-            scan(direct[edges[byte]:edges[byte + 1]], byte)
+            bucket = direct[edges[byte]:edges[byte + 1]].tolist()
+            scan(np.array(sorted(bucket, key=lambda i: data[i:i + depth])), byte)
     return np.concatenate([np.empty(0, np.int64), *order])
