@@ -67,14 +67,13 @@ def target_encode(
 ) -> DataFrame:
     """Smoothed target mean per key: (n*m + s*g)/(n + s), fitted on ``fit_mask`` rows.
 
-    Returns (key, n, encoded) for every key with at least one non-null fitted
-    value.  The global mean g is a scalar subquery, not a collected value.
+    Returns (key, n, encoded) for every key with a fitted row; ``n`` counts its
+    non-null values, and without any ``encoded`` is null.  The global mean g is a scalar subquery, not a collected value.
     """
     fit = df if fit_mask is None else df.filter(fit_mask)
-    fit = fit.filter(F.col(target).isNotNull())
     g = fit.select(F.avg(F.col(target).cast("double"))).scalar()
     per_key = fit.groupBy(key).agg(
-        F.count(F.lit(1)).alias("n"), F.avg(F.col(target).cast("double")).alias("_m")
+        F.count(F.col(target)).alias("n"), F.avg(F.col(target).cast("double")).alias("_m")
     )
     return per_key.select(
         key, "n", ((F.col("n") * F.col("_m") + smoothing * g) / (F.col("n") + smoothing)).alias("encoded")

@@ -77,10 +77,11 @@ def changepoint_forecast(panel: DataFrame, target: str, horizon: int = 5, prior_
 
     Candidate changepoints are the observed periods in the first 80% of the
     history; future uncertainty simulates new slope changes at the observed
-    rate with the fitted mean magnitude, plus observation noise.
+    rate with the fitted mean magnitude, plus observation noise.  Periods
+    without a value are left out, and so are entities with fewer than two.
     """
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.dropna(subset=["_y"]).sort_values(PERIOD)
+        pdf = pdf.sort_values(PERIOD)
         code = pdf[ENTITY].iloc[0]
         years = pdf[PERIOD].to_numpy(dtype=float)
         y_raw = pdf["_y"].to_numpy(dtype=float)
@@ -120,7 +121,7 @@ def changepoint_forecast(panel: DataFrame, target: str, horizon: int = 5, prior_
         return pd.concat([hist, fut], ignore_index=True)
 
     series = panel.select(ENTITY, PERIOD, F.col(target).cast("double").alias("_y"))
-    return series.groupBy(ENTITY).applyInPandas(fit, CHANGEPOINT_SCHEMA)
+    return series.where("_y IS NOT NULL").groupBy(ENTITY).applyInPandas(fit, CHANGEPOINT_SCHEMA)
 
 
 CHANGEPOINT_SCHEMA_COLS = [c.split()[0] for c in CHANGEPOINT_SCHEMA.split(", ")]

@@ -164,9 +164,10 @@ def entity_history(enrolment: DataFrame, code: str) -> DataFrame:
     rows = enrolment.filter(F.col(ENTITY) == code).select(
         PERIOD, "nb_classes", "nb_eleves_total", "nb_eleves_maternelle", "nb_eleves_elementaire"
     )
-    n = rows.select(F.count(F.lit(1))).scalar()
-    guard = F.when(n == 0, F.raise_error(F.lit(f"no enrolment history for code {code}")))
-    return rows.withColumn(PERIOD, F.coalesce(guard.cast("int"), F.col(PERIOD))).orderBy(PERIOD)
+    probe = enrolment.sparkSession.range(1).select(F.lit(code).alias("_code"))
+    guard = F.when(F.col(PERIOD).isNull(), F.raise_error(F.lit(f"no enrolment history for code {code}")))
+    found = probe.join(rows.withColumn("_code", F.lit(code)), "_code", "left").drop("_code")
+    return found.withColumn(PERIOD, F.coalesce(guard.cast("int"), F.col(PERIOD))).orderBy(PERIOD)
 
 
 def resolve_names(

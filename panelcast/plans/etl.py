@@ -53,7 +53,7 @@ def run_audited_load(spark: SparkSession, raw: SourceTables, store: TableStore)
         try:
             n = store.replace(table, build(), keep_if_empty=keep_if_empty)
         except Exception as exc:
-            record(f"load_{table}", 0, "error", str(exc).splitlines()[0][:500] if str(exc) else type(exc).__name__)
+            record(f"load_{table}", 0, "error", str(exc) or type(exc).__name__)
             break
         if keep_if_empty and n == 0:
             record(table, 0, "warning", NO_ROWS_MESSAGE)

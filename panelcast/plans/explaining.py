@@ -47,9 +47,10 @@ def global_importance(spark: SparkSession, root: str, target: str = DEFAULT_TARG
 def local_explanation(spark: SparkSession, root: str, code: str | None = None, rentree: int | None = None,
                       target: str = DEFAULT_TARGET) -> DataFrame:
     """One municipality-year's feature values and contributions (default: smallest code, latest year)."""
-    rows, _ = explained_model(spark, root, target)
+    rows, model = explained_model(spark, root, target)
     if code is None:
         code = rows.agg(F.min(ENTITY)).first()[0]
     if rentree is None:
         rentree = rows.filter(F.col(ENTITY) == code).agg(F.max(PERIOD)).first()[0]
-    return explain.local_explanation(tree_shap(spark, root, target), {ENTITY: code, PERIOD: rentree})
+    wanted = rows.filter((F.col(ENTITY) == code) & (F.col(PERIOD) == rentree))
+    return explain.local_explanation(explain.tree_shap(wanted, model, KEYS), {ENTITY: code, PERIOD: rentree})

@@ -329,7 +329,7 @@ TARGET_ENCODE_SQL = _with(MUNICIPALITIES, STATS, ALIASES, SCHOOLS, SALES, PERMIT
 SELECT code_insee, count(nb_eleves_maternelle) AS n,
        (count(nb_eleves_maternelle) * avg(nb_eleves_maternelle)
         + 10.0 * (SELECT avg(nb_eleves_maternelle) FROM panel)) / (count(nb_eleves_maternelle) + 10.0) AS encoded
-FROM panel WHERE nb_eleves_maternelle IS NOT NULL GROUP BY code_insee"""
+FROM panel GROUP BY code_insee"""
 
 TARGET_ENCODE_TRAIN_ONLY_SQL = _with(MUNICIPALITIES, STATS, ALIASES, SCHOOLS, SALES, PERMITS, PANEL) + """,
 fit AS (SELECT * FROM panel WHERE rentree <= (SELECT max(rentree) - 2 FROM panel) AND nb_eleves_maternelle IS NOT NULL),

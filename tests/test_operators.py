@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from panelcast.functions import columns as C
 from panelcast.functions.distributions import chi2_sf, f_sf, norm_ppf, norm_sf
 from panelcast.operators import features as feat
-from panelcast.operators import splits
+from panelcast.operators import reports, splits
+from panelcast.operators.forecast import changepoint_forecast
 from panelcast.operators.linear import fit_linear
 from panelcast.operators.models import r2_sums
 from panelcast.operators.ranking import global_rank
@@ -76,7 +77,7 @@ def test_target_encode_golden(spark):
     df = spark.createDataFrame([("A", 1.0), ("A", 2.0), ("B", 3.0), ("B", 4.0), ("C", 5.0), ("D", None)],
                                "code_insee string, t double")
     got = {r.code_insee: r.encoded for r in feat.target_encode(df, "t").collect()}
-    assert got == pytest.approx({"A": 2.75, "B": 37 / 12, "C": 35 / 11})
+    assert got == pytest.approx({"A": 2.75, "B": 37 / 12, "C": 35 / 11, "D": None})
     df2 = spark.createDataFrame([("35238", 10.0), ("35238", 20.0), ("35001", 30.0)], "code_insee string, t double")
     got2 = {r.code_insee: r.encoded for r in feat.target_encode(df2, "t").collect()}
     assert got2["35238"] == pytest.approx(230 / 12)
@@ -320,3 +321,18 @@ def test_tree_contributions_match_brute_force_shapley():
                     exact[j] += w * (value(x, set(subset) | {j}) - value(x, set(subset)))
         assert phi == pytest.approx(exact, abs=1e-12)
         assert expected_value(tree) + phi.sum() == pytest.approx(value(x, {0, 1, 2}), abs=1e-12)
+
+
+def test_history_of_an_unknown_code_is_an_error(spark):
+    df = spark.createDataFrame([("A", 2021, 1.0, 2.0, 3.0, 4.0), ("A", 2020, 5.0, 6.0, 7.0, 8.0)],
+                               "code_insee string, rentree int, nb_classes double, nb_eleves_total double, "
+                               "nb_eleves_maternelle double, nb_eleves_elementaire double")
+    assert [r.rentree for r in reports.entity_history(df, "A").collect()] == [2020, 2021]
+    with pytest.raises(Exception, match="no enrolment history"):
+        reports.entity_history(df, "B").collect()
+
+
+def test_changepoint_forecast_skips_series_without_values(spark):
+    df = spark.createDataFrame([("1", 2020 + i, float(i)) for i in range(6)] + [("2", 2020 + i, None) for i in range(6)],
+                               "code_insee string, rentree int, t double")
+    assert {r.code_insee for r in changepoint_forecast(df, "t").collect()} == {"1"}
