@@ -16,55 +16,75 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.operators import panel as panel_ops
 from panelcast.plans.enrolment import NO_ROWS_MESSAGE
-from panelcast.session import scratch_path
 from panelcast.sources import loaders
-from panelcast.sources.store import TableStore
+from panelcast.sources.store import TableStore, lasting_store
 from panelcast.sources.tables import SourceTables
 
 LOG_SCHEMA = "table_name string, rows_loaded int, status string, message string, loaded_at timestamp_ntz"
 
 
-def run_audited_load(spark: SparkSession, raw: SourceTables, store: TableStore) -> DataFrame:
-    """Run every load step into ``store`` and return the log rows of this run."""
-    log: list[tuple] = []
+LogRow = tuple[str, int, str, str, datetime.datetime]
+
+
+def replace_table(store: TableStore, table: str, build: Callable[[], DataFrame],
+                  keep_if_empty: bool = False) -> tuple[DataFrame, LogRow]:
+    """Replace one stored table; return the rows as stored and the row for the load log."""
+    rows, n = store.store(table, build(), keep_if_empty)
+    if keep_if_empty and n == 0:
+        return rows, (table, 0, "warning", NO_ROWS_MESSAGE, datetime.datetime.now())
+    return rows, (table, n, "ok", "", datetime.datetime.now())
+
 
-    def record(table: str, rows: int, status: str, message: str = "") -> None:
-        log.append((table, int(rows), status, message, datetime.datetime.now()))
+def failed_row(table: str, error: Exception) -> LogRow:
+    """The log row of a load step that raised ``error``."""
+    return f"load_{table}", 0, "error", str(error) or type(error).__name__, datetime.datetime.now()
 
-    def munis() -> DataFrame:
-        return store.read("communes")
 
-    steps: list[tuple[str, Callable[[], DataFrame], bool]] = [
-        ("communes", lambda: loaders.load_municipalities(raw.raw("municipalities")), False),
-        ("stats_communes", lambda: loaders.load_municipal_stats(raw.raw("municipal_stats")), False),
+def load_table(store: TableStore, table: str, build: Callable[[], DataFrame], keep_if_empty: bool = False) -> DataFrame:
+    """One load on its own: replace the table and log it, or log the failure and raise it."""
+    try:
+        rows, entry = replace_table(store, table, build, keep_if_empty)
+    except Exception as error:
+        store.append("etl_runs", store.spark.createDataFrame([failed_row(table, error)], LOG_SCHEMA))
+        raise
+    store.append("etl_runs", store.spark.createDataFrame([entry], LOG_SCHEMA))
+    return rows
+
+
+def run_audited_load(spark: SparkSession, raw: SourceTables, store: TableStore) -> DataFrame:
+    """Run every load step into ``store`` and return the log rows of this run."""
+    log: list[LogRow] = []
+    stored: dict[str, DataFrame] = {}
+
+    steps: list[tuple[str, Callable[[], DataFrame]]] = [
+        ("communes", lambda: loaders.load_municipalities(raw.raw("municipalities"))),
+        ("stats_communes", lambda: loaders.load_municipal_stats(raw.raw("municipal_stats"))),
         ("ecoles_effectifs",
-         lambda: loaders.load_schools(raw.raw("school_enrolment"), munis(), raw.raw("name_aliases")), True),
-        ("population_2014", lambda: loaders.load_population(raw.raw("population_census"), munis()), False),
-        ("mutations_dvf", lambda: loaders.load_sales(raw.raw("property_sales"), raw.raw("name_aliases")), False),
-        ("permis_construire", lambda: loaders.load_permits(raw.raw("building_permits"), raw.raw("name_aliases")), False),
-        ("logements_parcelle", lambda: loaders.load_parcels(raw.raw("parcel_dwellings")), False),
-        ("referentiel_batiment", lambda: loaders.load_buildings(raw.raw("buildings")), False),
+         lambda: loaders.load_schools(raw.raw("school_enrolment"), stored["communes"], raw.raw("name_aliases"))),
+        ("population_2014", lambda: loaders.load_population(raw.raw("population_census"), stored["communes"])),
+        ("mutations_dvf", lambda: loaders.load_sales(raw.raw("property_sales"), raw.raw("name_aliases"))),
+        ("permis_construire", lambda: loaders.load_permits(raw.raw("building_permits"), raw.raw("name_aliases"))),
+        ("logements_parcelle", lambda: loaders.load_parcels(raw.raw("parcel_dwellings"))),
+        ("referentiel_batiment", lambda: loaders.load_buildings(raw.raw("buildings"))),
         ("ml_dataset_commune", lambda: panel_ops.build_panel(
-            store.read("ecoles_effectifs"), munis(), store.read("stats_communes"), store.read("mutations_dvf"),
-            store.read("permis_construire"), store.read("logements_parcelle"), store.read("referentiel_batiment"),
-        ), False),
+            stored["ecoles_effectifs"], stored["communes"], stored["stats_communes"], stored["mutations_dvf"],
+            stored["permis_construire"], stored["logements_parcelle"], stored["referentiel_batiment"],
+        )),
     ]
-    for table, build, keep_if_empty in steps:
+    for table, build in steps:
         try:
-            n = store.replace(table, build(), keep_if_empty=keep_if_empty)
-        except Exception as exc:
-            record(f"load_{table}", 0, "error", str(exc) or type(exc).__name__)
+            rows, entry = replace_table(store, table, build, keep_if_empty=table == "ecoles_effectifs")
+            # Without new school rows the panel is built from the schools stored before.
+            stored[table] = store.read(table) if entry[2] == "warning" else rows
+        except Exception as error:
+            log.append(failed_row(table, error))
             break
-        if keep_if_empty and n == 0:
-            record(table, 0, "warning", NO_ROWS_MESSAGE)
-        else:
-            record(table, n, "ok")
+        log.append(entry)
     result = spark.createDataFrame(log, LOG_SCHEMA)
     store.append("etl_runs", result)
     return result
 
 
 def etl_audited_load(spark: SparkSession, root: str) -> DataFrame:
-    """Load the raw tables under ``root`` into a fresh store in the shared folder; the run's log rows."""
-    store = TableStore(spark, scratch_path(spark, "warehouse"))
-    return run_audited_load(spark, SourceTables(spark, root), store)
+    """Load the raw tables under ``root`` into the lasting store; the run's log rows."""
+    return run_audited_load(spark, SourceTables(spark, root), lasting_store(spark))

@@ -1,8 +1,9 @@
 """Load jobs over a folder of raw tables: each returns the typed table as a DataFrame.
 
 These are the entry points a scheduler calls with a Spark session and the
-folder that holds the raw tables.  The audited load that writes every table
-and the load log lives in :mod:`panelcast.plans.etl`.
+folder that holds the raw tables.  The loads of source tables and of the panel
+replace the stored table, add a row to the load log and return what they
+stored.  :mod:`panelcast.plans.etl` runs them all in order.
 """
 
 from __future__ import annotations
@@ -10,47 +11,56 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.operators import panel as panel_ops
+from panelcast.plans.etl import load_table
 from panelcast.plans.workspace import EnrolmentWorkspace
+from panelcast.sources.store import lasting_store
 
 
 def load_municipalities(spark: SparkSession, root: str) -> DataFrame:
     """Typed municipality reference table with padded codes."""
-    return EnrolmentWorkspace(spark, root).municipalities
+    return load_table(lasting_store(spark), "communes", lambda: EnrolmentWorkspace(spark, root).municipalities)
 
 
 def load_municipal_stats(spark: SparkSession, root: str) -> DataFrame:
     """Census snapshot with padded codes and every listed statistic column."""
-    return EnrolmentWorkspace(spark, root).stats
+    return load_table(lasting_store(spark), "stats_communes", lambda: EnrolmentWorkspace(spark, root).stats)
 
 
 def load_schools(spark: SparkSession, root: str) -> DataFrame:
-    """Schools of the territory with resolved codes, school type and typed counts."""
-    return EnrolmentWorkspace(spark, root).schools
+    """Schools of the territory with resolved codes, school type and typed counts.
+
+    Municipalities without any school go to the stored table
+    ``communes_sans_ecole``.  If no row remains, the stored schools stay.
+    """
+    ws, store = EnrolmentWorkspace(spark, root), lasting_store(spark)
+    schools = load_table(store, "ecoles_effectifs", lambda: ws.schools, keep_if_empty=True)
+    store.replace("communes_sans_ecole", panel_ops.coverage_gaps(ws.municipalities, schools))
+    return schools
 
 
 def load_population(spark: SparkSession, root: str) -> DataFrame:
     """Census head counts for the territory's municipalities."""
-    return EnrolmentWorkspace(spark, root).population
+    return load_table(lasting_store(spark), "population_2014", lambda: EnrolmentWorkspace(spark, root).population)
 
 
 def load_sales(spark: SparkSession, root: str) -> DataFrame:
     """Resolved, typed property-sale lines."""
-    return EnrolmentWorkspace(spark, root).sales
+    return load_table(lasting_store(spark), "mutations_dvf", lambda: EnrolmentWorkspace(spark, root).sales)
 
 
 def load_permits(spark: SparkSession, root: str) -> DataFrame:
     """Typed building permits, unresolved ones kept with a null code."""
-    return EnrolmentWorkspace(spark, root).permits
+    return load_table(lasting_store(spark), "permis_construire", lambda: EnrolmentWorkspace(spark, root).permits)
 
 
 def load_parcels(spark: SparkSession, root: str) -> DataFrame:
     """Dwellings per parcel."""
-    return EnrolmentWorkspace(spark, root).parcels
+    return load_table(lasting_store(spark), "logements_parcelle", lambda: EnrolmentWorkspace(spark, root).parcels)
 
 
 def load_buildings(spark: SparkSession, root: str) -> DataFrame:
     """Building register."""
-    return EnrolmentWorkspace(spark, root).buildings
+    return load_table(lasting_store(spark), "referentiel_batiment", lambda: EnrolmentWorkspace(spark, root).buildings)
 
 
 def load_projects(spark: SparkSession, root: str) -> DataFrame:
@@ -60,7 +70,7 @@ def load_projects(spark: SparkSession, root: str) -> DataFrame:
 
 def build_panel(spark: SparkSession, root: str) -> DataFrame:
     """The municipality-by-school-year panel of targets and features."""
-    return EnrolmentWorkspace(spark, root).panel
+    return load_table(lasting_store(spark), "ml_dataset_commune", lambda: EnrolmentWorkspace(spark, root).panel)
 
 
 def enrolment_by_year(spark: SparkSession, root: str) -> DataFrame:

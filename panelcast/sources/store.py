@@ -4,7 +4,9 @@ Each replacement writes a new version folder; only when that write has
 finished is a commit marker appended, and readers always take the newest
 committed version.  A failed or empty load therefore never exposes partial
 data, and the previous version stays readable.  Row counts are observed
-during the write itself, without a second pass over the data.
+during the write itself, without a second pass over the data.  Every write has
+a folder of its own, so jobs that load at the same time do not disturb each
+other.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from __future__ import annotations
 import datetime
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,34 +40,57 @@ class TableStore:
         return version, int(obs.get["rows"])
 
     def commit(self, name: str, version: str) -> None:
-        """Make ``version`` the current one by appending its commit marker."""
-        self.spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("append").text(
-            f"{self.root}/{name}/_commits"
+        """Make ``version`` the current one by writing its commit marker."""
+        self.spark.createDataFrame([(version,)], "version string").coalesce(1).write.text(
+            f"{self.root}/{name}/_commits/of={version}"
         )
 
-    def replace(self, name: str, df: DataFrame, keep_if_empty: bool = False) -> int:
-        """Write and commit a new version; with ``keep_if_empty`` an empty result is not committed."""
+    def read_version(self, name: str, version: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root}/{name}/v={version}")
+
+    def store(self, name: str, df: DataFrame, keep_if_empty: bool = False) -> tuple[DataFrame, int]:
+        """Write and commit a new version; return it as stored, and its row count.
+
+        With ``keep_if_empty`` an empty result replaces no earlier version;
+        it is committed only as the first one.
+        """
         version, n = self.write_version(name, df)
-        if n > 0 or not keep_if_empty:
+        if n > 0 or not keep_if_empty or self.current_version(name) is None:
             self.commit(name, version)
-        return n
+        return self.read_version(name, version), n
+
+    def replace(self, name: str, df: DataFrame, keep_if_empty: bool = False) -> int:
+        """Like :meth:`store`, for callers that need only the row count."""
+        return self.store(name, df, keep_if_empty)[1]
 
     def current_version(self, name: str) -> str | None:
+        """The newest committed version, or None for a table never stored."""
         try:
-            row = self.spark.read.text(f"{self.root}/{name}/_commits").agg(F.max("value")).first()
-        except Exception:
+            return self.spark.read.text(f"{self.root}/{name}/_commits/*").agg(F.max("value")).first()[0]
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
-        return row[0] if row else None
 
     def read(self, name: str) -> DataFrame:
         version = self.current_version(name)
         if version is None:
             raise FileNotFoundError(f"table {name} has no committed version under {self.root}")
-        return self.spark.read.parquet(f"{self.root}/{name}/v={version}")
+        return self.read_version(name, version)
 
     def append(self, name: str, df: DataFrame) -> None:
         """Append rows to an append-only table (e.g. the load log)."""
-        df.write.mode("append").parquet(f"{self.root}/{name}")
+        df.write.parquet(f"{self.root}/{name}/part={self._version()}")
+
+    def read_appended(self, name: str) -> DataFrame:
+        """All rows ever appended to an append-only table."""
+        return self.spark.read.parquet(f"{self.root}/{name}").drop("part")
+
+
+def lasting_store(spark: SparkSession) -> TableStore:
+    """The store that outlives a session: ``panelcast.store.dir``, by default a folder of the warehouse."""
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    return TableStore(spark, spark.conf.get("panelcast.store.dir", f"{warehouse}/panelcast"))
 
 
 def run_sql(spark: SparkSession, tables: dict[str, DataFrame], query: str, params: dict | None = None) -> DataFrame:

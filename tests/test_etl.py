@@ -5,12 +5,13 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from panelcast.plans import loading
 from panelcast.plans.enrolment import STORED_TABLES
 from panelcast.plans.etl import run_audited_load
-from panelcast.sources.store import TableStore
+from panelcast.sources.store import TableStore, lasting_store
 from panelcast.sources.tables import RAW_TABLES, SourceTables
 
 
@@ -60,3 +61,37 @@ def test_failing_step_stops_the_run(spark, small_dir):
     assert [r.table_name for r in log] == STORED_TABLES[:4] + ["load_mutations_dvf"]
     assert (log[-1].status, log[-1].rows_loaded) == ("error", 0)
     assert log[-1].message
+
+
+def test_first_load_without_schools_gives_an_empty_panel(spark, small_dir):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    # Made-up input for the test: every school row moved to a department outside the territory.
+    raw = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _copy_tables(spark, small_dir, raw, {"school_enrolment": lambda d: d.withColumn("code_departement", F.lit("2A"))})
+    log = run_audited_load(spark, SourceTables(spark, raw), store).collect()
+    assert [r.table_name for r in log] == STORED_TABLES
+    assert log[2].status == "warning"
+    assert (log[-1].status, log[-1].rows_loaded) == ("ok", 0)
+
+
+def test_single_loads_replace_their_table_and_log_it(spark, small_dir):
+    store = lasting_store(spark)
+    schools = loading.load_schools(spark, small_dir)
+    assert store.read("ecoles_effectifs").count() == schools.count() > 0
+    gaps = {r.code_insee for r in store.read("communes_sans_ecole").collect()}
+    assert gaps == {r.code_insee for r in loading.coverage_gaps(spark, small_dir).collect()}
+    before = store.read_appended("etl_runs").count()
+    n = loading.load_parcels(spark, small_dir).count()
+    loading.load_parcels(spark, small_dir)
+    assert store.read("logements_parcelle").count() == n
+    log = store.read_appended("etl_runs").orderBy("loaded_at").collect()
+    assert len(log) == before + 2
+    assert (log[-1].table_name, log[-1].rows_loaded, log[-1].status) == ("logements_parcelle", n, "ok")
+
+
+def test_failing_single_load_is_logged_and_raised(spark):
+    empty = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    with pytest.raises(Exception):
+        loading.load_parcels(spark, empty)
+    last = lasting_store(spark).read_appended("etl_runs").orderBy(F.desc("loaded_at")).first()
+    assert (last.table_name, last.rows_loaded, last.status) == ("load_logements_parcelle", 0, "error")
