@@ -13,31 +13,25 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _betacf(a: float, b: float, x: float) -> float:
-    """Continued fraction of the incomplete beta function (modified Lentz)."""
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > tiny else tiny)
-    h = d
-    for m in range(1, 10000):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < 1e-15:
-            break
-    return h
+def _beta_fraction(a: float, b: float, x: float, terms: int) -> float:
+    """The continued fraction 1 / (1 + d1 / (1 + d2 / ...)) of the incomplete beta function, from its last term up."""
+    below = 1.0
+    for k in range(terms, 0, -1):
+        m = k // 2
+        if k % 2:
+            d = -(a + m) * (a + b + m) * x / ((a + 2 * m) * (a + 2 * m + 1))
+        else:
+            d = m * (b - m) * x / ((a + 2 * m - 1) * (a + 2 * m))
+        below = 1.0 + d / below
+    return 1.0 / below
+
+
+def _converged_beta_fraction(a: float, b: float, x: float) -> float:
+    """The fraction with twice as many terms each time, until that changes nothing that matters."""
+    terms, last, value = 32, math.inf, _beta_fraction(a, b, x, 16)
+    while abs(value - last) > 1e-14 * abs(value) and terms < 1 << 20:
+        last, value, terms = value, _beta_fraction(a, b, x, terms), 2 * terms
+    return value
 
 
 def betainc(a: float, b: float, x: float) -> float:
@@ -49,8 +43,8 @@ def betainc(a: float, b: float, x: float) -> float:
     lbeta = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
     front = math.exp(lbeta + a * math.log(x) + b * math.log1p(-x))
     if x < (a + 1.0) / (a + b + 2.0):
-        return front * _betacf(a, b, x) / a
-    return 1.0 - front * _betacf(b, a, 1.0 - x) / b
+        return front * _converged_beta_fraction(a, b, x) / a
+    return 1.0 - front * _converged_beta_fraction(b, a, 1.0 - x) / b
 
 
 def f_sf(x: float, d1: float, d2: float) -> float:

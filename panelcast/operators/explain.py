@@ -1,10 +1,10 @@
 """Shapley explanations of fitted regressors.
 
-``tree_shap`` runs the exact path-dependent TreeSHAP algorithm (Lundberg et
-al. 2018) over every row: the boosted model's node table (split feature,
-threshold, children, training counts) is read from the saved MLlib model,
-broadcast, and walked per row inside ``mapInPandas``; only the model, never
-the data, passes through the driver.
+``tree_shap`` gives the exact path-dependent Shapley values (Lundberg et al.
+2018) of every row: the node table of the boosted model (split feature,
+threshold, children, training counts) is turned once into one rule per leaf,
+and the rules are applied to whole Arrow batches; only the model, never the
+data, passes through the driver.
 
 ``permutation_shap`` is model-agnostic: each explained row is expanded, in
 Spark, into one forward and one reverse pass over a seeded feature order
@@ -50,69 +50,54 @@ def tree_tables(model: FittedModel) -> tuple[list[dict], list[float]]:
     return trees, [float(w) for w in weights]
 
 
-def _extend(path, pz, po, pi):
-    depth = len(path)
-    path = [list(e) for e in path] + [[pi, pz, po, 1.0 if depth == 0 else 0.0]]
-    for i in range(depth - 1, -1, -1):
-        path[i + 1][3] += po * path[i][3] * (i + 1) / (depth + 1)
-        path[i][3] = pz * path[i][3] * (depth - i) / (depth + 1)
-    return path
-
-
-def _unwind(path, i):
-    depth = len(path) - 1
-    one, zero = path[i][2], path[i][1]
-    nxt = path[depth][3]
-    path = [list(e) for e in path]
-    for j in range(depth - 1, -1, -1):
-        if one != 0:
-            tmp = path[j][3]
-            path[j][3] = nxt * (depth + 1) / ((j + 1) * one)
-            nxt = tmp - path[j][3] * zero * (depth - j) / (depth + 1)
-        else:
-            path[j][3] = path[j][3] * (depth + 1) / (zero * (depth - j))
-    for j in range(i, depth):
-        path[j][0], path[j][1], path[j][2] = path[j + 1][0], path[j + 1][1], path[j + 1][2]
-    return path[:-1]
-
-
-def _unwound_sum(path, i):
-    depth = len(path) - 1
-    one, zero = path[i][2], path[i][1]
-    nxt = path[depth][3]
-    total = 0.0
-    for j in range(depth - 1, -1, -1):
-        if one != 0:
-            tmp = nxt * (depth + 1) / ((j + 1) * one)
-            total += tmp
-            nxt = path[j][3] - tmp * zero * (depth - j) / (depth + 1)
-        else:
-            total += path[j][3] / (zero * (depth - j) / (depth + 1))
-    return total
+def leaf_rules(tree: dict, weight: float = 1.0) -> list[tuple]:
+    """Per leaf: the distinct features on its path, their bounds, and their shares when unknown.
+
+    A row meets feature ``j`` of a leaf if ``low < x <= high``.  The share is the
+    part of the training rows that the path's splits on that feature let
+    through.  The last item is the leaf's value times ``weight``.
+    """
+    rules, open_nodes = [], [(0, {})]
+    while open_nodes:
+        node, met = open_nodes.pop()
+        children = int(tree["left"][node]), int(tree["right"][node])
+        if children[0] < 0:
+            if met:
+                low, high, share = np.array(list(met.values())).T
+                rules.append((np.array(list(met)), low, high, share, weight * float(tree["value"][node])))
+            continue
+        j, threshold = int(tree["feature"][node]), float(tree["threshold"][node])
+        low, high, share = met.get(j, (-np.inf, np.inf, 1.0))
+        for child, bounds in zip(children, ((low, min(high, threshold)), (max(low, threshold), high))):
+            passed = float(tree["cover"][child] / tree["cover"][node])
+            open_nodes.append((child, met | {j: (*bounds, share * passed)}))
+    return rules
+
+
+def add_contributions(x: np.ndarray, rules: list[tuple], phi: np.ndarray) -> None:
+    """Add the leaves' exact Shapley values for the rows ``x`` to ``phi`` (both rows by features).
+
+    Shapley's weight of a coalition of ``k`` among ``d`` features is the
+    integral of t^k (1-t)^(d-1-k) over [0, 1].  The sum over all coalitions is
+    therefore the integral of one product, a polynomial of degree d - 1, which
+    Gauss-Legendre quadrature on (d + 1) // 2 points gives exactly.
+    """
+    points = {}
+    for features, low, high, share, value in rules:
+        d = len(features)
+        if d not in points:
+            t, w = np.polynomial.legendre.leggauss((d + 1) // 2)
+            points[d] = (t + 1) / 2, w / 2
+        t, w = points[d]
+        met = ((x[:, features] > low) & (x[:, features] <= high)).astype(float)
+        factors = share[None, :, None] * (1 - t) + met[:, :, None] * t
+        others = (factors.prod(axis=1, keepdims=True) / factors) @ w
+        phi[:, features] += value * (met - share) * others
 
 
 def tree_contributions(x: np.ndarray, tree: dict, phi: np.ndarray) -> None:
     """Add one tree's path-dependent Shapley values for row ``x`` to ``phi``."""
-    left, right, feat, thr, val, cover = (tree[k] for k in ("left", "right", "feature", "threshold", "value", "cover"))
-
-    def recurse(node, path, pz, po, pi):
-        path = _extend(path, pz, po, pi)
-        if left[node] < 0:
-            for i in range(1, len(path)):
-                w = _unwound_sum(path, i)
-                phi[path[i][0]] += w * (path[i][2] - path[i][1]) * val[node]
-            return
-        d = feat[node]
-        hot, cold = (left[node], right[node]) if x[d] <= thr[node] else (right[node], left[node])
-        iz, io = 1.0, 1.0
-        k = next((i for i in range(1, len(path)) if path[i][0] == d), None)
-        if k is not None:
-            iz, io = path[k][1], path[k][2]
-            path = _unwind(path, k)
-        recurse(hot, path, iz * cover[hot] / cover[node], io, d)
-        recurse(cold, path, iz * cover[cold] / cover[node], 0.0, d)
-
-    recurse(0, [], 1.0, 1.0, -1)
+    add_contributions(x[None, :], leaf_rules(tree), phi[None, :])
 
 
 def expected_value(tree: dict) -> float:
@@ -122,35 +107,31 @@ def expected_value(tree: dict) -> float:
 
 
 def tree_shap(rows: DataFrame, model: FittedModel, keys: Sequence[str]) -> DataFrame:
-    """Long-format contributions (keys, feature, value, shap_value, base_value, prediction) for every row."""
+    """Long-format contributions (keys, feature, value, shap_value, base_value, prediction) for every row.
+
+    ``prediction`` is the model's own; base value and contributions add up to it.
+    """
     trees, weights = tree_tables(model)
-    features = list(model.features)
+    features, keys = list(model.features), list(keys)
     base = float(sum(w * expected_value(t) for t, w in zip(trees, weights)))
-    spark = rows.sparkSession
-    shared = spark.sparkContext.broadcast((trees, weights))
-    keys = list(keys)
-    schema = ", ".join([f"{k} {dict(rows.dtypes)[k]}" for k in keys]) + (
+    rules = [rule for t, w in zip(trees, weights) for rule in leaf_rules(t, w)]
+    shared = rows.sparkSession.sparkContext.broadcast(rules)
+    types = dict(rows.dtypes)
+    schema = ", ".join([f"{k} {types[k]}" for k in keys]) + (
         ", feature string, feature_value double, shap_value double, base_value double, prediction double"
     )
 
     def explain(batches):
-        tr, ws = shared.value
         for pdf in batches:
-            out = []
-            values = pdf[features].to_numpy(dtype=float)
-            for r in range(len(pdf)):
-                phi = np.zeros(len(features))
-                x = values[r]
-                for t, w in zip(tr, ws):
-                    part = np.zeros(len(features))
-                    tree_contributions(x, t, part)
-                    phi += w * part
-                pred = base + phi.sum()
-                for j, f in enumerate(features):
-                    out.append([*(pdf[k].iloc[r] for k in keys), f, x[j], phi[j], base, pred])
-            yield pd.DataFrame(out, columns=keys + ["feature", "feature_value", "shap_value", "base_value", "prediction"])
-
-    return rows.select(*keys, *features).mapInPandas(explain, schema)
+            x = pdf[features].to_numpy(dtype=float)
+            phi = np.zeros_like(x)
+            add_contributions(x, shared.value, phi)
+            out = pdf[keys].loc[pdf.index.repeat(len(features))].reset_index(drop=True)
+            yield out.assign(feature=features * len(pdf), feature_value=x.ravel(), shap_value=phi.ravel(),
+                             base_value=base, prediction=pdf["_prediction"].repeat(len(features)).to_numpy())
+
+    scored = model.transform(rows.select(*dict.fromkeys(keys + features)), out="_prediction")
+    return scored.mapInPandas(explain, schema)
 
 
 def permutation_shap(rows: DataFrame, model: FittedModel, keys: Sequence[str], background: int = 50,

@@ -75,3 +75,29 @@ def test_panel_is_the_same_under_any_partitioning(spark, small_dir):
     assert len(one) == len(many) > 0
     for a, b in zip(one, many):
         assert a[:2] == b[:2] and all(x == y or abs(x - y) < 1e-9 for x, y in zip(a[2:], b[2:]) if x is not None)
+
+
+def test_tree_contributions_add_up_to_the_fitted_models_prediction(spark):
+    import numpy as np
+    import pytest
+
+    from panelcast.operators.explain import global_importance, local_explanation, tree_shap
+    from panelcast.operators.models import fit_model
+
+    # Made-up rows for the test: the target follows features a and b, and c is constant.
+    rng = np.random.default_rng(3)
+    a, b = rng.uniform(0, 1, 80), rng.uniform(0, 1, 80)
+    df = spark.createDataFrame([(i, float(p), float(q), 1.0, float(10 * p + 3 * (q > 0.5))) for i, (p, q) in enumerate(zip(a, b))],
+                               "id int, a double, b double, c double, y double")
+    model = fit_model(df, ["a", "b", "c"], "y", "gradient_boosting", {"n_estimators": 5, "max_depth": 3})
+    found = tree_shap(df, model, ["id"]).cache()
+    own = {r.id: r.p for r in model.transform(df, "p").collect()}
+    sums = {}
+    for r in found.collect():
+        sums[r.id] = sums.get(r.id, r.base_value) + r.shap_value
+        assert r.prediction == own[r.id]
+        assert r.feature != "c" or r.shap_value == 0
+    assert sums == pytest.approx(own)
+    assert [r.feature for r in global_importance(found).collect()] == ["a", "b", "c"]
+    one = local_explanation(tree_shap(df.filter("id = 7"), model, ["id"]), {"id": 7}).collect()
+    assert len(one) == 3 and abs(one[0].shap_value) >= abs(one[1].shap_value) >= abs(one[2].shap_value)
