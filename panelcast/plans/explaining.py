@@ -10,21 +10,25 @@ from panelcast.operators.models import FittedModel, fit_model
 from panelcast.plans.enrolment import ENTITY, PERIOD
 from panelcast.plans.modelling import DEFAULT_TARGET, model_rows
 from panelcast.plans.workspace import EnrolmentWorkspace
+from panelcast.sources.store import content_key, lasting_store
 
 KEYS = [ENTITY, PERIOD]
-_MODELS: dict[tuple, tuple[DataFrame, FittedModel]] = {}
 
 
 def explained_model(spark: SparkSession, root: str, target: str = DEFAULT_TARGET,
                     stages: int = 200) -> tuple[DataFrame, FittedModel]:
-    """Model rows and a boosted-tree model (depth 4, rate 0.1) fitted once per process."""
-    key = (root, target, stages)
-    if key not in _MODELS:
-        rows, feats = model_rows(EnrolmentWorkspace(spark, root))
-        model = fit_model(rows, feats, target, "gradient_boosting",
-                          {"n_estimators": stages, "max_depth": 4, "learning_rate": 0.1})
-        _MODELS[key] = (rows, model)
-    return _MODELS[key]
+    """Model rows and a boosted-tree model (depth 4, rate 0.1), fitted once for the same rows and then stored."""
+    rows, feats = model_rows(EnrolmentWorkspace(spark, root))
+    store, name = lasting_store(spark), f"explained/{content_key(rows)}-{target}-{stages}"
+    version = store.current_version(name)
+    if version:
+        return rows, FittedModel.load(f"{store.root}/{name}/v={version}")
+    model = fit_model(rows, feats, target, "gradient_boosting",
+                      {"n_estimators": stages, "max_depth": 4, "learning_rate": 0.1})
+    version = store.new_version()
+    model.save(f"{store.root}/{name}/v={version}")
+    store.commit(name, version)
+    return rows, model
 
 
 def tree_shap(spark: SparkSession, root: str, target: str = DEFAULT_TARGET) -> DataFrame:

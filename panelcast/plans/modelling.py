@@ -12,7 +12,8 @@ from panelcast.operators.linear import fit_linear as fit_linear_model
 from panelcast.operators.models import FAMILIES, fit_model, r2_sums, run_parallel
 from panelcast.plans.enrolment import BASE_FEATURES, ENGINEERED_FEATURES, ENTITY, PERIOD, TARGETS
 from panelcast.plans.workspace import EnrolmentWorkspace
-from panelcast.session import cut_lineage, scratch_path
+from panelcast.session import cut_lineage
+from panelcast.sources.store import content_key, lasting_store
 
 DEFAULT_TARGET = "nb_eleves_maternelle"
 ORDER = (ENTITY, PERIOD)
@@ -133,34 +134,27 @@ def shapiro_wilk_test(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-_LEADERBOARDS: dict[str, list] = {}
+def _leaderboard(spark: SparkSession, rows: DataFrame, feats: list[str]) -> DataFrame:
+    if rows.count() < 20:
+        raise ValueError("the leaderboard needs at least 20 rows")
+    board = training.leaderboard(rows, feats, TARGETS, splits.row_holdout(rows, ORDER, 0.2, 42), ORDER)
+    lasting_store(spark).replace(f"leaderboards/{content_key(rows)}", board)
+    return board
 
 
 def model_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     """Four untuned families x three targets on one seeded 20% row holdout, ranked by R^2."""
-    rows, feats = model_rows(EnrolmentWorkspace(spark, root))
-    if rows.count() < 20:
-        raise ValueError("the leaderboard needs at least 20 rows")
-    flags = splits.row_holdout(rows, ORDER, 0.2, 42)
-    board = training.leaderboard(rows, feats, TARGETS, flags, ORDER)
-    _LEADERBOARDS[root] = board.collect()
-    return spark.createDataFrame(_LEADERBOARDS[root], board.schema)
+    return _leaderboard(spark, *model_rows(EnrolmentWorkspace(spark, root)))
 
 
 def best_per_target(spark: SparkSession, root: str) -> DataFrame:
-    """Leaderboard winner per target (reusing this process's leaderboard for ``root`` if there is one)."""
-    if root in _LEADERBOARDS:
-        board = spark.createDataFrame(_LEADERBOARDS[root], model_leaderboard_schema())
-    else:
-        board = model_leaderboard(spark, root)
+    """Leaderboard winner per target, from the stored leaderboard of the same rows if there is one."""
+    rows, feats = model_rows(EnrolmentWorkspace(spark, root))
+    store, name = lasting_store(spark), f"leaderboards/{content_key(rows)}"
+    board = store.read(name) if store.current_version(name) else _leaderboard(spark, rows, feats)
     return training.best_per_target(board)
 
 
-def model_leaderboard_schema() -> str:
-    """Column types of the leaderboard table."""
-    return "target string, model_name string, rmse double, mae double, r2 double, mape double, rank int"
-
-
 def validation_curve(spark: SparkSession, root: str, target: str = DEFAULT_TARGET) -> DataFrame:
     """Train and test R^2 of boosted trees after 10 to 300 stages of one fit (group holdout)."""
     rows, feats = model_rows(EnrolmentWorkspace(spark, root))
@@ -327,38 +321,44 @@ def random_search(spark: SparkSession, root: str, target: str = DEFAULT_TARGET,
     )
 
 
-_STORES: dict[str, str] = {}
+def _models_name(rows: DataFrame, n_iter: int) -> str:
+    return f"models/{content_key(rows)}-{n_iter}"
+
+
+def _train(spark: SparkSession, rows: DataFrame, feats: list[str], n_iter: int) -> tuple[DataFrame, str]:
+    """Train into a new folder of the lasting store and add the run to the history; selection table and folder."""
+    store, name = lasting_store(spark), _models_name(rows, n_iter)
+    version = store.new_version()
+    folder = f"{store.root}/{name}/v={version}"
+    selection = training.train_and_select(rows, feats, TARGETS, folder, n_iter=n_iter)
+    store.append("model_runs", training.read_runs(spark, folder))
+    store.commit(name, version)
+    return selection, folder
 
 
 def model_store(spark: SparkSession, root: str, n_iter: int = 20) -> str:
-    """Train and save the per-target models for ``root`` once per process; return the store folder."""
-    key = f"{root}|{n_iter}"
-    if key not in _STORES:
-        rows, feats = model_rows(EnrolmentWorkspace(spark, root))
-        store = scratch_path(spark, "models")
-        training.train_and_select(rows, feats, TARGETS, store, n_iter=n_iter).collect()
-        _STORES[key] = store
-    return _STORES[key]
+    """Folder of the newest models trained on the rows that ``root`` gives now; trains them if there are none."""
+    rows, feats = model_rows(EnrolmentWorkspace(spark, root))
+    store, name = lasting_store(spark), _models_name(rows, n_iter)
+    version = store.current_version(name)
+    return f"{store.root}/{name}/v={version}" if version else _train(spark, rows, feats, n_iter)[1]
 
 
 def train_and_select(spark: SparkSession, root: str, n_iter: int = 20) -> DataFrame:
     """Tune, gate, score and save one model per target; the selection table."""
-    rows, feats = model_rows(EnrolmentWorkspace(spark, root))
-    store = scratch_path(spark, "models")
-    result = training.train_and_select(rows, feats, TARGETS, store, n_iter=n_iter)
-    _STORES[f"{root}|{n_iter}"] = store
-    return result
+    return _train(spark, *model_rows(EnrolmentWorkspace(spark, root)), n_iter)[0]
 
 
-def model_catalog(spark: SparkSession, root: str) -> DataFrame:
+def model_catalog(spark: SparkSession, root: str, n_iter: int = 20) -> DataFrame:
     """The saved models with metadata."""
-    catalog, _ = training.load_catalog(spark, model_store(spark, root), TARGETS, BASE_FEATURES)
+    catalog, _ = training.load_catalog(spark, model_store(spark, root, n_iter), TARGETS, BASE_FEATURES)
     return catalog
 
 
-def experiment_runs(spark: SparkSession, root: str) -> DataFrame:
-    """Run history: parameters and metrics of every (target, candidate) run."""
-    return training.read_runs(spark, model_store(spark, root))
+def experiment_runs(spark: SparkSession, root: str, n_iter: int = 20) -> DataFrame:
+    """Run history: parameters and metrics of every (target, candidate) of every training so far."""
+    model_store(spark, root, n_iter)
+    return lasting_store(spark).read_appended("model_runs")
 
 
 def _entity_scores(spark: SparkSession, root: str) -> DataFrame:
@@ -377,8 +377,16 @@ def score_entities(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_projects(spark: SparkSession, root: str) -> DataFrame:
-    """Each loaded project with the rules it breaks."""
-    return scoring_ops.validate_projects(EnrolmentWorkspace(spark, root).projects).select("projet_id", "is_valid", "reasons")
+    """Each loaded project with the rules it breaks.
+
+    Valid projects go to the stored table ``projets_valides``, the others with
+    their reasons to ``projets_rejetes``.
+    """
+    checked = cut_lineage(scoring_ops.validate_projects(EnrolmentWorkspace(spark, root).projects))
+    store = lasting_store(spark)
+    store.replace("projets_valides", checked.filter("is_valid").drop("is_valid", "reasons"))
+    store.replace("projets_rejetes", checked.filter("NOT is_valid").drop("is_valid"))
+    return checked.select("projet_id", "is_valid", "reasons")
 
 
 def housing_impact(spark: SparkSession, root: str) -> DataFrame:
@@ -390,6 +398,13 @@ def housing_impact(spark: SparkSession, root: str) -> DataFrame:
 
 
 def score_projects(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
-    """Scored valid projects: impact plus the municipality's predicted enrolment."""
-    scored, _ = scoring_ops.score_projects(EnrolmentWorkspace(spark, root).projects, _entity_scores(spark, root), strict)
-    return scored
+    """Scored valid projects: impact plus the municipality's predicted enrolment.
+
+    They are stored as ``projets_scores``, and rejected projects with their
+    reasons as ``projets_rejetes``.
+    """
+    scores = cut_lineage(_entity_scores(spark, root))
+    scored, rejected = scoring_ops.score_projects(EnrolmentWorkspace(spark, root).projects, scores, strict)
+    store = lasting_store(spark)
+    store.replace("projets_rejetes", rejected)
+    return store.store("projets_scores", scored)[0]

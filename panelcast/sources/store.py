@@ -27,12 +27,13 @@ class TableStore:
         self.root = root.rstrip("/")
 
     @staticmethod
-    def _version() -> str:
+    def new_version() -> str:
+        """A version name that sorts after all earlier ones."""
         return datetime.datetime.now().strftime("%Y%m%d%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
     def write_version(self, name: str, df: DataFrame) -> tuple[str, int]:
         """Write ``df`` as a new, not yet visible version; return it and its row count."""
-        version = self._version()
+        version = self.new_version()
         obs = Observation(f"rows_{name}_{version[-8:]}")
         df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("error").parquet(
             f"{self.root}/{name}/v={version}"
@@ -80,7 +81,7 @@ class TableStore:
 
     def append(self, name: str, df: DataFrame) -> None:
         """Append rows to an append-only table (e.g. the load log)."""
-        df.write.parquet(f"{self.root}/{name}/part={self._version()}")
+        df.write.parquet(f"{self.root}/{name}/part={self.new_version()}")
 
     def read_appended(self, name: str) -> DataFrame:
         """All rows ever appended to an append-only table."""
@@ -93,6 +94,13 @@ def lasting_store(spark: SparkSession) -> TableStore:
     return TableStore(spark, spark.conf.get("panelcast.store.dir", f"{warehouse}/panelcast"))
 
 
+def content_key(df: DataFrame) -> str:
+    """A name for exactly these rows, in any order: changed data get another one, whatever their folder."""
+    columns = sorted(df.columns)
+    n, total = df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*columns).cast("decimal(38,0)"))).first()
+    return f"{n}-{int(total or 0) % (1 << 64):016x}"
+
+
 def run_sql(spark: SparkSession, tables: dict[str, DataFrame], query: str, params: dict | None = None) -> DataFrame:
     """Run SQL with named ``:name`` parameters over the given tables, each registered as a temp view."""
     for name, df in tables.items():

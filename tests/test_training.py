@@ -79,3 +79,28 @@ def test_score_entities_rounds_clips_and_fills(spark):
     strict, _ = score_projects(projects, score_entities(munis, serving, models), strict=True)
     with pytest.raises(Exception):
         strict.filter(F.col("projet_id") == 2).collect()
+
+
+def test_models_runs_and_project_outputs_are_stored(spark, small_dir, monkeypatch):
+    from panelcast.plans import modelling
+    from panelcast.sources.store import lasting_store
+
+    # One quick family is enough here: the test is about what is stored and read again.
+    monkeypatch.setattr(training, "FAMILIES", ["ridge"])
+    selected = modelling.train_and_select(spark, small_dir).collect()
+    with monkeypatch.context() as without_training:
+        without_training.setattr(training, "train_and_select", None)
+        catalog = modelling.model_catalog(spark, small_dir).collect()
+        assert {r.target: r.n_samples for r in catalog} == {r.target: r.n_samples for r in selected}
+        before = modelling.experiment_runs(spark, small_dir).count()
+        scored = modelling.score_projects(spark, small_dir).collect()
+    store = lasting_store(spark)
+    checked = modelling.validate_projects(spark, small_dir).collect()
+    valid = sorted(r.projet_id for r in checked if r.is_valid)
+    assert sorted(r.projet_id for r in scored) == valid
+    assert sorted(r.projet_id for r in store.read("projets_scores").collect()) == valid
+    assert sorted(r.projet_id for r in store.read("projets_valides").collect()) == valid
+    rejected = {r.projet_id: r.reasons for r in store.read("projets_rejetes").collect()}
+    assert rejected == {r.projet_id: r.reasons for r in checked if not r.is_valid}
+    modelling.train_and_select(spark, small_dir)
+    assert modelling.experiment_runs(spark, small_dir).count() == before + len(selected)
