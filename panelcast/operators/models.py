@@ -54,7 +54,9 @@ def _subset_strategy(value) -> str:
 def tree_estimator(family: str, params: dict, features_col: str, label: str, prediction: str):
     """The MLlib estimator for a tree family, from scikit-learn-style parameter names."""
     depth = params.get("max_depth")
-    depth = MAX_TREE_DEPTH if depth is None else min(int(depth), MAX_TREE_DEPTH)
+    if depth is not None and int(depth) > MAX_TREE_DEPTH:
+        raise ValueError(f"max_depth {depth} is above {MAX_TREE_DEPTH}, the deepest tree that can be grown")
+    depth = MAX_TREE_DEPTH if depth is None else int(depth)
     common = dict(
         featuresCol=features_col, labelCol=label, predictionCol=prediction, maxDepth=depth,
         minInstancesPerNode=int(params.get("min_samples_leaf", 1)), seed=int(params.get("seed", 42)),
