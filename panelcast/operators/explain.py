@@ -19,43 +19,29 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.operators.models import FittedModel
 from panelcast.operators.ranking import seeded_hash
-from panelcast.session import scratch_path
-
-
-def tree_tables(model: FittedModel) -> tuple[list[dict], list[float]]:
-    """Node arrays of every tree of an MLlib tree ensemble and the tree weights."""
-    ensemble = model.pipeline.stages[-1]
-    spark = SparkSession.getActiveSession()
-    path = scratch_path(spark, "tree-model")
-    ensemble.write().overwrite().save(path)
-    nodes = spark.read.parquet(f"{path}/data").select(
-        "treeID", "nodeData.id", "nodeData.prediction", "nodeData.rawCount", "nodeData.leftChild",
-        "nodeData.rightChild", "nodeData.split.featureIndex", "nodeData.split.leftCategoriesOrThreshold",
-    ).orderBy("treeID", "id").toPandas()
-    weights = list(ensemble.treeWeights) if hasattr(ensemble, "treeWeights") else [1.0 / ensemble.getNumTrees] * ensemble.getNumTrees
-    trees = []
-    for tid, g in nodes.groupby("treeID"):
-        g = g.sort_values("id")
-        thresholds = [float(t[0]) if t is not None and len(t) else 0.0 for t in g["leftCategoriesOrThreshold"]]
-        trees.append({
-            "left": g["leftChild"].to_numpy(int), "right": g["rightChild"].to_numpy(int),
-            "feature": g["featureIndex"].to_numpy(int), "threshold": np.array(thresholds),
-            "value": g["prediction"].to_numpy(float), "cover": g["rawCount"].to_numpy(float),
-        })
-    return trees, [float(w) for w in weights]
-
-
-def leaf_rules(tree: dict, weight: float = 1.0) -> list[tuple]:
+
+
+def tree_tables(model: FittedModel) -> list[dict]:
+    """Node arrays of every tree of a fitted ensemble."""
+    nodes, trees = model.trees, []
+    for start, end in zip(nodes.roots, [*nodes.roots[1:], len(nodes.left)]):
+        left = np.where(nodes.left[start:end] >= 0, nodes.left[start:end] - start, -1)
+        trees.append({"left": left, "right": np.where(left >= 0, left + 1, -1), "feature": nodes.feature[start:end],
+                      "threshold": nodes.threshold[start:end], "value": nodes.value[start:end], "cover": nodes.cover[start:end]})
+    return trees
+
+
+def leaf_rules(tree: dict) -> list[tuple]:
     """Per leaf: the distinct features on its path, their bounds, and their shares when unknown.
 
     A row meets feature ``j`` of a leaf if ``low < x <= high``.  The share is the
     part of the training rows that the path's splits on that feature let
-    through.  The last item is the leaf's value times ``weight``.
+    through.  The last item is the leaf's value.
     """
     rules, open_nodes = [], [(0, {})]
     while open_nodes:
@@ -64,7 +50,7 @@ def leaf_rules(tree: dict, weight: float = 1.0) -> list[tuple]:
         if children[0] < 0:
             if met:
                 low, high, share = np.array(list(met.values())).T
-                rules.append((np.array(list(met)), low, high, share, weight * float(tree["value"][node])))
+                rules.append((np.array(list(met)), low, high, share, float(tree["value"][node])))
             continue
         j, threshold = int(tree["feature"][node]), float(tree["threshold"][node])
         low, high, share = met.get(j, (-np.inf, np.inf, 1.0))
@@ -111,10 +97,10 @@ def tree_shap(rows: DataFrame, model: FittedModel, keys: Sequence[str]) -> DataF
 
     ``prediction`` is the model's own; base value and contributions add up to it.
     """
-    trees, weights = tree_tables(model)
+    trees = tree_tables(model)
     features, keys = list(model.features), list(keys)
-    base = float(sum(w * expected_value(t) for t, w in zip(trees, weights)))
-    rules = [rule for t, w in zip(trees, weights) for rule in leaf_rules(t, w)]
+    base = float(model.trees.base + sum(expected_value(t) for t in trees))
+    rules = [rule for t in trees for rule in leaf_rules(t)]
     shared = rows.sparkSession.sparkContext.broadcast(rules)
     types = dict(rows.dtypes)
     schema = ", ".join([f"{k} {types[k]}" for k in keys]) + (

@@ -1,10 +1,8 @@
 """Regressor families behind one interface: fit on a DataFrame, predict as a column.
 
 Linear families (least squares, ridge) are solved from distributed moment
-sums (:mod:`panelcast.operators.linear`); tree families use MLlib's
-distributed random forest and gradient-boosted trees.  Independent fits
-(folds, targets, grid points) run concurrently on one Spark session, which
-schedules their jobs side by side.
+sums (:mod:`panelcast.operators.linear`); tree families are grown side by side
+in tasks of their own (:mod:`panelcast.operators.trees`).
 """
 
 from __future__ import annotations
@@ -12,16 +10,14 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from panelcast.operators.linear import LinearModel, fit_linear
+from panelcast.operators.trees import TreeEnsemble, TreeFit, fit_trees, predictions
 
 FAMILIES = ["linear_regression", "ridge", "random_forest", "gradient_boosting"]
 
@@ -34,52 +30,6 @@ DEFAULT_PARAMS = {
                           "min_samples_leaf": 1, "seed": 42},
 }
 
-# Deepest tree MLlib accepts; stands in for "no depth limit".
-MAX_TREE_DEPTH = 30
-
-# Training rows per task for tree fits.  Each boosting stage runs several
-# small jobs, so a panel-sized training set fits fastest in one task, while a
-# large one still spreads over many.
-ROWS_PER_TREE_TASK = 100_000
-
-
-def _subset_strategy(value) -> str:
-    if value in ("sqrt", "log2"):
-        return value
-    if value is None or float(value) >= 1.0:
-        return "all"
-    return str(float(value))
-
-
-def tree_estimator(family: str, params: dict, features_col: str, label: str, prediction: str):
-    """The MLlib estimator for a tree family, from scikit-learn-style parameter names."""
-    depth = params.get("max_depth")
-    if depth is not None and int(depth) > MAX_TREE_DEPTH:
-        raise ValueError(f"max_depth {depth} is above {MAX_TREE_DEPTH}, the deepest tree that can be grown")
-    depth = MAX_TREE_DEPTH if depth is None else int(depth)
-    common = dict(
-        featuresCol=features_col, labelCol=label, predictionCol=prediction, maxDepth=depth,
-        minInstancesPerNode=int(params.get("min_samples_leaf", 1)), seed=int(params.get("seed", 42)),
-        maxBins=32, cacheNodeIds=False,
-    )
-    if family == "random_forest":
-        return RandomForestRegressor(
-            numTrees=int(params.get("n_estimators", 100)),
-            featureSubsetStrategy=_subset_strategy(params.get("max_features", 1.0)),
-            bootstrap=True, **common,
-        )
-    if family == "gradient_boosting":
-        # MLlib fits each tree to twice the residual of the squared loss, so
-        # half the learning rate moves the prediction by the stated share.
-        return GBTRegressor(
-            maxIter=int(params.get("n_estimators", 100)),
-            stepSize=float(params.get("learning_rate", 0.1)) / 2.0,
-            subsamplingRate=float(params.get("subsample", 1.0)),
-            **common,
-        )
-    raise ValueError(f"not a tree family: {family}")
-
-
 @dataclass
 class FittedModel:
     """A fitted regressor: its family, parameters, ordered features and target."""
@@ -89,61 +39,68 @@ class FittedModel:
     features: list[str]
     target: str
     linear: LinearModel | None = None
-    pipeline: PipelineModel | None = None
-    extra: dict = field(default_factory=dict)
+    trees: TreeEnsemble | None = None
 
     def transform(self, df: DataFrame, out: str = "prediction") -> DataFrame:
         """Append the prediction column ``out`` to ``df``."""
         if self.linear is not None:
             return df.withColumn(out, self.linear.predict())
-        scored = self.pipeline.transform(df).drop("_features")
-        return scored.withColumnRenamed("prediction", out) if out != "prediction" else scored
+        fit = TreeFit(self.family, self.params, tuple(self.features), self.target)
+        return df.withColumn(out, predictions(df, [fit], [self.trees])[0])
 
     def describe(self) -> dict:
         return {"family": self.family, "params": self.params, "features": self.features, "target": self.target}
 
     def save(self, path: str) -> None:
-        """Write the model under ``path``: metadata as JSON, linear terms or the MLlib pipeline."""
+        """Write the model under ``path``: metadata and linear terms as JSON, trees as a table of nodes."""
         spark = SparkSession.getActiveSession()
         meta = dict(self.describe())
         if self.linear is not None:
             meta["intercept"] = self.linear.intercept
             meta["coef"] = [float(b) for b in self.linear.coef]
+        else:
+            t = self.trees
+            meta["intercept"] = t.base
+            nodes = pa.table({"node": np.arange(len(t.left)), "is_root": np.isin(np.arange(len(t.left)), t.roots),
+                              "feature": t.feature, "threshold": t.threshold, "left": t.left, "value": t.value, "cover": t.cover})
+            spark.createDataFrame(nodes).write.mode("overwrite").parquet(f"{path}/nodes")
         spark.createDataFrame([(json.dumps(meta),)], "meta string").write.mode("overwrite").text(f"{path}/meta")
-        if self.pipeline is not None:
-            self.pipeline.write().overwrite().save(f"{path}/pipeline")
 
     @staticmethod
     def load(path: str) -> "FittedModel":
         spark = SparkSession.getActiveSession()
         meta = json.loads(spark.read.text(f"{path}/meta").first()[0])
+        model = FittedModel(meta["family"], meta["params"], meta["features"], meta["target"])
         if "coef" in meta:
-            lin = LinearModel(meta["features"], meta["intercept"], np.array(meta["coef"], dtype=float))
-            return FittedModel(meta["family"], meta["params"], meta["features"], meta["target"], linear=lin)
-        pipe = PipelineModel.load(f"{path}/pipeline")
-        return FittedModel(meta["family"], meta["params"], meta["features"], meta["target"], pipeline=pipe)
+            model.linear = LinearModel(meta["features"], meta["intercept"], np.array(meta["coef"], dtype=float))
+        else:
+            nodes = spark.read.parquet(f"{path}/nodes").toPandas().sort_values("node")
+            columns = {c: nodes[c].to_numpy() for c in ("feature", "threshold", "left", "value", "cover")}
+            model.trees = TreeEnsemble(meta["intercept"], np.flatnonzero(nodes["is_root"]), **columns)
+        return model
+
+
+def tree_fit(family: str, params: dict | None, features: Sequence[str], target: str,
+             held: tuple[str, object] | None = None) -> TreeFit:
+    """A tree model to fit, with the family's defaults for parameters that are not given."""
+    return TreeFit(family, dict(DEFAULT_PARAMS[family], **(params or {})), tuple(features), target, held)
+
+
+def fit_tree_models(rows: DataFrame, fits: Sequence[TreeFit]) -> list[FittedModel]:
+    """Fit all of ``fits`` side by side."""
+    return [FittedModel(f.family, f.params, list(f.features), f.target, trees=m) for f, m in zip(fits, fit_trees(rows, fits))]
 
 
 def fit_model(rows: DataFrame, features: Sequence[str], target: str, family: str,
               params: dict | None = None) -> FittedModel:
     """Fit one family on complete rows of ``features`` and ``target``."""
+    if family not in ("linear_regression", "ridge"):
+        return fit_tree_models(rows, [tree_fit(family, params, features, target)])[0]
     params = dict(DEFAULT_PARAMS[family], **(params or {}))
     features = list(features)
-    data = rows.dropna(subset=features + [target])
-    if family in ("linear_regression", "ridge"):
-        alpha = float(params.get("alpha", 0.0)) if family == "ridge" else 0.0
-        lin = fit_linear(data, features, target, alpha)
-        return FittedModel(family, params, features, target, linear=lin)
-    assembler = VectorAssembler(inputCols=features, outputCol="_features")
-    est = tree_estimator(family, params, "_features", target, "prediction")
-    n_rows = data.count()
-    tasks = max(1, min(data.rdd.getNumPartitions(), -(-n_rows // ROWS_PER_TREE_TASK)))
-    sized = data.coalesce(tasks).persist()
-    try:
-        pipe = Pipeline(stages=[assembler, est]).fit(sized)
-    finally:
-        sized.unpersist()
-    return FittedModel(family, params, features, target, pipeline=pipe)
+    alpha = float(params.get("alpha", 0.0)) if family == "ridge" else 0.0
+    lin = fit_linear(rows.dropna(subset=features + [target]), features, target, alpha)
+    return FittedModel(family, params, features, target, linear=lin)
 
 
 def run_parallel(tasks: Sequence[Callable[[], object]], max_workers: int = 16) -> list:
@@ -152,18 +109,3 @@ def run_parallel(tasks: Sequence[Callable[[], object]], max_workers: int = 16) -
         return [t() for t in tasks]
     with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
         return list(pool.map(lambda t: t(), tasks))
-
-
-def r2_sums(scored: DataFrame, target: str, prediction: str = "prediction",
-            group: str | None = None) -> DataFrame:
-    """SSE, SST, n and R^2 = 1 - SSE/SST (1 for a perfect fit of a constant, else 0)."""
-    y = F.col(target).cast("double")
-    e = y - F.col(prediction)
-    aggs = [
-        F.count(F.lit(1)).alias("n"),
-        F.sum(e * e).alias("sse"),
-        (F.coalesce(F.var_pop(y), F.lit(0.0)) * F.count(F.lit(1))).alias("sst"),
-    ]
-    out = scored.groupBy(group).agg(*aggs) if group else scored.agg(*aggs)
-    r2 = F.when(F.col("sst") > 0, 1 - F.col("sse") / F.col("sst")).when(F.col("sse") <= 1e-12, 1.0).otherwise(0.0)
-    return out.withColumn("r2", r2)

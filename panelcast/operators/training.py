@@ -3,8 +3,9 @@
 Selection follows the enrolment workflow: per target, hold out whole
 municipalities, tune each candidate with grouped folds on the rest, admit
 plain least squares only if its diagnostics pass, score candidates by grouped
-cross-validation over all rows, and save the winner with its metadata.  The
-fits are distributed Spark jobs; only parameters and metrics reach the driver.
+cross-validation over all rows, and save the winner with its metadata.  Tree
+candidates are tuned on a bounded sample of the rows (see
+:mod:`panelcast.operators.trees`), linear ones on all rows.
 """
 
 from __future__ import annotations
@@ -20,7 +21,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelcast.operators import diagnostics, splits
-from panelcast.operators.models import DEFAULT_PARAMS, FAMILIES, FittedModel, fit_model, r2_sums, run_parallel
+from panelcast.operators.models import (
+    DEFAULT_PARAMS, FAMILIES, FittedModel, fit_model, fit_tree_models, run_parallel, tree_fit,
+)
+from panelcast.operators.trees import tuning_scores
+from panelcast.session import cut_lineage
 from panelcast.operators.validation import cv_scores, regression_metrics, summarize_cv
 
 # Search spaces of the tuned candidates (a depth of None means unlimited).
@@ -56,7 +61,7 @@ def sample_grid(grid: dict, n_iter: int, seed: int) -> list[dict]:
 
 def random_search(
     rows: DataFrame, features: Sequence[str], target: str, family: str, n_iter: int = 20, seed: int = 42,
-    fold_col: str = "fold", max_workers: int = 16,
+    fold_col: str = "fold",
 ) -> tuple[dict, float, list[dict]]:
     """Best parameters by mean test R^2 over the folds in ``fold_col`` (first sampled wins ties)."""
     grid = PARAM_GRIDS.get(family)
@@ -68,17 +73,8 @@ def random_search(
     else:
         folds = [r[0] for r in rows.select(fold_col).distinct().orderBy(fold_col).collect()]
         data = rows.dropna(subset=list(features) + [target])
-
-        def one(p, f):
-            def run():
-                model = fit_model(data.filter(F.col(fold_col) != f), features, target, family, p)
-                test = model.transform(data.filter(F.col(fold_col) == f))
-                return float(r2_sums(test, target).first()["r2"])
-            return run
-
-        tasks = [one(p, f) for p in candidates for f in folds]
-        scores = run_parallel(tasks, max_workers)
-        k = len(folds)
+        fits = [tree_fit(family, p, features, target, (fold_col, f)) for p in candidates for f in folds]
+        scores, k = tuning_scores(data, fits), len(folds)
         results = [{"mean_test_r2": sum(scores[i * k:(i + 1) * k]) / k} for i in range(len(candidates))]
     best = max(range(len(candidates)), key=lambda i: (results[i]["mean_test_r2"], -i))
     history = [{"params": c, "mean_test_r2": r["mean_test_r2"]} for c, r in zip(candidates, results)]
@@ -87,21 +83,23 @@ def random_search(
 
 def leaderboard(
     rows: DataFrame, features: Sequence[str], targets: Sequence[str], test_flags: DataFrame,
-    keys: Sequence[str] = ("code_insee", "rentree"), max_workers: int = 16,
+    keys: Sequence[str] = ("code_insee", "rentree"),
 ) -> DataFrame:
     """Untuned families x targets fitted on train rows and scored on test rows, ranked by R^2."""
-    flagged = rows.join(test_flags, list(keys))
+    flagged = cut_lineage(rows.join(test_flags, list(keys)))
     spark = rows.sparkSession
+    cases = [(t, f) for t in targets for f in FAMILIES]
+    grown = [c for c in cases if c[1] not in ("linear_regression", "ridge")]
+    models = dict(zip(grown, fit_tree_models(flagged, [tree_fit(f, None, features, t, ("is_test", True)) for t, f in grown])))
 
     def one(target, family):
         def run():
-            model = fit_model(flagged.filter(~F.col("is_test")), features, target, family)
+            model = models.get((target, family)) or fit_model(flagged.filter(~F.col("is_test")), features, target, family)
             m = regression_metrics(model.transform(flagged.filter(F.col("is_test"))), target).first()
             return (target, family, float(m["rmse"]), float(m["mae"]), float(m["r2"]), float(m["mape"]))
         return run
 
-    tasks = [one(t, f) for t in targets for f in FAMILIES]
-    out = run_parallel(tasks, max_workers)
+    out = run_parallel([one(t, f) for t, f in cases])
     ranked = []
     for t in targets:
         rows_t = [r for r in out if r[0] == t]
@@ -140,67 +138,81 @@ RUN_SCHEMA = T.StructType([
 SELECTION_SCHEMA = (
     "target string, model_name string, cv_r2_mean double, cv_r2_std double, overfit_gap double, "
     "test_rmse double, test_mae double, test_r2 double, test_mape double, n_samples bigint, n_train bigint, "
-    "features array<string>"
+    "features array<string>, selection_score double"
 )
 
 
 def train_and_select(
     rows: DataFrame, features: Sequence[str], targets: Sequence[str], store: str, key: str = "code_insee",
     order: Sequence[str] = ("code_insee", "rentree"), n_iter: int = 20, k: int = 5, test_size: float = 0.2,
-    seed: int = 42, max_workers: int = 16,
+    seed: int = 42, grouped: bool = True, flags: dict | None = None,
 ) -> DataFrame:
     """Tune, gate, score and save one model per target under ``store``; return the selection table.
 
+    With ``grouped``, holdout and folds keep whole groups of ``key`` together and
+    the best cross-validated R^2 wins.  Otherwise single rows are held out,
+    tuning uses three folds of single rows, and the best R^2 on the held-out rows wins.
+
     Every candidate run (parameters, metrics, admitted or not) is appended to
     the run history at ``<store>/runs``; each winner is saved at
-    ``<store>/models/<target>`` with metadata at ``<store>/meta/<target>``.
+    ``<store>/models/<target>`` with metadata at ``<store>/meta/<target>``,
+    which also records ``flags`` (how the feature rows were made).
     """
     spark = rows.sparkSession
-    features = list(features)
+    features, order = list(features), tuple(order)
     n_rows = rows.count()
     if n_rows < MIN_TRAINING_ROWS:
         raise ValueError(f"{n_rows} training rows; at least {MIN_TRAINING_ROWS} are needed")
     run_id = datetime.datetime.now().strftime("%Y%m%dT%H%M%S%f")
-    selection, history = [], []
-    for target in targets:
-        valid = rows.dropna(subset=features + [target])
-        holdout = splits.group_holdout(valid, key, test_size, seed)
-        flagged = valid.join(holdout, key)
+    flags = {"use_engineering": True, "use_lags": False, **(flags or {}), "use_spatial_cv": grouped}
+
+    def split(valid):
+        """Rows to train on with folds, held-out rows, and all rows with folds (grouped only)."""
+        if not grouped:
+            flagged = valid.join(splits.row_holdout(valid, order, test_size, seed), list(order))
+            train = flagged.filter(~F.col("is_test")).drop("is_test")
+            folded = train.join(splits.row_kfold(train, order, 3, seed), list(order))
+            return cut_lineage(folded), cut_lineage(flagged.filter("is_test")), None
+        flagged = valid.join(splits.group_holdout(valid, key, test_size, seed), key)
         train = flagged.filter(~F.col("is_test")).drop("is_test")
-        test = flagged.filter(F.col("is_test")).drop("is_test")
-        train_folds = train.join(splits.group_kfold(train, key, k).select(key, "fold"), key)
-        all_folds = valid.join(splits.group_kfold(valid, key, k).select(key, "fold"), key)
-        n_samples = valid.count()
-        n_train = train.count()
-        results = []
+        folded = train.join(splits.group_kfold(train, key, k).select(key, "fold"), key)
+        everything = valid.join(splits.group_kfold(valid, key, k).select(key, "fold"), key)
+        return cut_lineage(folded), cut_lineage(flagged.filter("is_test")), cut_lineage(everything)
+
+    def select(target):
+        valid = rows.dropna(subset=features + [target])
+        train, test, everything = split(valid)
+        n_samples, n_train = valid.count(), train.count()
+        results, history = [], []
         for family in FAMILIES:
-            params, _, _ = random_search(train_folds, features, target, family, n_iter, seed, max_workers=max_workers)
+            params, _, _ = random_search(train, features, target, family, n_iter, seed)
             admitted, gate = True, {}
             if family == "linear_regression":
                 admitted, gate = linear_gate(train, features, target, order)
             model = fit_model(train, features, target, family, params)
             tm = regression_metrics(model.transform(test), target).first()
-            cv = summarize_cv(cv_scores(all_folds, features, target, family, params, max_workers=max_workers))
-            metrics = {"cv_r2_mean": cv["mean_test_r2"], "cv_r2_std": cv["std_test_r2"],
-                       "overfit_gap": cv["overfit_gap"], "test_rmse": float(tm["rmse"]), "test_mae": float(tm["mae"]),
-                       "test_r2": float(tm["r2"]), "test_mape": float(tm["mape"]), **gate}
+            metrics = {"test_rmse": float(tm["rmse"]), "test_mae": float(tm["mae"]), "test_r2": float(tm["r2"]),
+                       "test_mape": float(tm["mape"]), **gate}
+            if grouped:
+                cv = summarize_cv(cv_scores(everything, features, target, family, params))
+                metrics |= {"cv_r2_mean": cv["mean_test_r2"], "cv_r2_std": cv["std_test_r2"], "overfit_gap": cv["overfit_gap"]}
             history.append((run_id, target, family, {k2: json.dumps(v) for k2, v in params.items()}, metrics, admitted,
                             datetime.datetime.now()))
             if admitted:
-                results.append((family, model, metrics))
-        winner = max(range(len(results)), key=lambda i: (results[i][2]["cv_r2_mean"], -i))
-        family, model, metrics = results[winner]
+                results.append((metrics["cv_r2_mean" if grouped else "test_r2"], family, model, metrics))
+        score, family, model, metrics = max(results, key=lambda r: r[0])
         model.save(f"{store}/models/{target}")
-        meta = {"target": target, "model_name": family, "features": features, "metrics": metrics,
-                "use_engineering": True, "use_spatial_cv": True, "use_lags": False,
+        meta = {"target": target, "model_name": family, "features": features, "metrics": metrics, **flags,
                 "trained_at": datetime.datetime.now().isoformat(), "n_samples": n_samples, "n_train": n_train,
                 "params": model.params}
         spark.createDataFrame([(json.dumps(meta),)], "meta string").write.mode("overwrite").text(f"{store}/meta/{target}")
-        selection.append((target, family, metrics["cv_r2_mean"], metrics["cv_r2_std"], metrics["overfit_gap"],
-                          metrics["test_rmse"], metrics["test_mae"], metrics["test_r2"], metrics["test_mape"],
-                          n_samples, n_train, features))
+        measured = [metrics.get(m) for m in ("cv_r2_mean", "cv_r2_std", "overfit_gap", "test_rmse", "test_mae", "test_r2", "test_mape")]
+        return (target, family, *measured, n_samples, n_train, features, score), history
+
+    found = run_parallel([(lambda t=t: select(t)) for t in targets])
+    history = [run for _, runs in found for run in runs]
     spark.createDataFrame(history, RUN_SCHEMA).write.mode("append").parquet(f"{store}/runs")
-    return spark.createDataFrame(selection, SELECTION_SCHEMA)
+    return spark.createDataFrame([selected for selected, _ in found], SELECTION_SCHEMA)
 
 
 CATALOG_SCHEMA = (

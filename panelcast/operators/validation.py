@@ -2,8 +2,7 @@
 
 Rows carry an integer ``fold`` column.  Linear families are cross-validated
 from one grouped moments pass (every fold's training set is the merge of the
-other folds' moments).  Tree families fit one MLlib model per fold, with the
-folds fitted concurrently.
+other folds' moments).  Tree families fit one model per fold, side by side.
 """
 
 from __future__ import annotations
@@ -14,8 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.operators.linear import Moments, collect_moments, fit_from_moments, r2_from_sums, residual_ss
-from panelcast.operators.models import DEFAULT_PARAMS, fit_model, r2_sums, run_parallel
+from panelcast.operators.models import DEFAULT_PARAMS, fit_tree_models, run_parallel, tree_fit
 from panelcast.operators.ranking import global_rank
+from panelcast.operators.trees import held_out_scores
 
 LINEAR = ("linear_regression", "ridge")
 
@@ -28,7 +28,7 @@ def _alpha(family: str, params: dict | None) -> float:
 
 def cv_scores(
     rows: DataFrame, features: Sequence[str], target: str, family: str, params: dict | None = None,
-    fold_col: str = "fold", max_workers: int = 16,
+    fold_col: str = "fold",
 ) -> list[dict]:
     """Per fold: train R^2 and test R^2 of a model fitted on the other folds, and the test size."""
     features = list(features)
@@ -50,17 +50,8 @@ def cv_scores(
             })
         return out
     folds = [r[0] for r in data.select(fold_col).distinct().orderBy(fold_col).collect()]
-
-    def one(f):
-        def run():
-            model = fit_model(data.filter(F.col(fold_col) != f), features, target, family, params)
-            scored = model.transform(data).withColumn("_is_test", F.col(fold_col) == f)
-            sums = {r["_is_test"]: r for r in r2_sums(scored, target, group="_is_test").collect()}
-            return {"fold": int(f), "train_r2": float(sums[False]["r2"]), "test_r2": float(sums[True]["r2"]),
-                    "n_test": int(sums[True]["n"])}
-        return run
-
-    return run_parallel([one(f) for f in folds], max_workers)
+    scores = held_out_scores(data, [tree_fit(family, params, features, target, (fold_col, f)) for f in folds])
+    return [{"fold": int(f), **s} for f, s in zip(folds, scores)]
 
 
 def summarize_cv(scores: list[dict]) -> dict:
@@ -74,7 +65,7 @@ def summarize_cv(scores: list[dict]) -> dict:
 
 def out_of_fold(
     rows: DataFrame, features: Sequence[str], target: str, family: str, params: dict | None = None,
-    fold_col: str = "fold", out: str = "prediction", max_workers: int = 16,
+    fold_col: str = "fold", out: str = "prediction",
 ) -> DataFrame:
     """Rows with the prediction of the model fitted on all other folds."""
     features = list(features)
@@ -95,11 +86,7 @@ def out_of_fold(
         # One coefficient row per fold: a bounded broadcast.
         return data.join(F.broadcast(coefs), fold_col).withColumn(out, pred).drop("_b0", "_b")
     folds = [r[0] for r in data.select(fold_col).distinct().orderBy(fold_col).collect()]
-
-    def one(f):
-        return lambda: fit_model(data.filter(F.col(fold_col) != f), features, target, family, params)
-
-    models = run_parallel([one(f) for f in folds], max_workers)
+    models = fit_tree_models(data, [tree_fit(family, params, features, target, (fold_col, f)) for f in folds])
     parts = [m.transform(data.filter(F.col(fold_col) == f), out) for f, m in zip(folds, models)]
     result = parts[0]
     for p in parts[1:]:
@@ -147,7 +134,7 @@ def error_histogram(errors: DataFrame, value: str = "error", bins: int = 30, gro
 
 def expanding_backtest(
     rows: DataFrame, features: Sequence[str], target: str, family: str = "gradient_boosting",
-    params: dict | None = None, period: str = "rentree", key: str = "code_insee", max_workers: int = 16,
+    params: dict | None = None, period: str = "rentree", key: str = "code_insee",
 ) -> list[dict]:
     """Expanding-window folds over rows sorted by period then key; each fold tests the next block."""
     features = list(features)
@@ -162,22 +149,21 @@ def expanding_backtest(
         raise ValueError("the backtest needs at least three periods")
     t = n // (k + 1)
 
-    def one(i):
-        lo = n - (k - i) * t
-        hi = n - (k - i - 1) * t - 1
+    starts = [n - (k - i) * t for i in range(k)]
+    marked = ranked.withColumns({f"_from{i}": F.col("_pos") > lo for i, lo in enumerate(starts)})
+    models = fit_tree_models(marked, [tree_fit(family, params, features, target, (f"_from{i}", True)) for i in range(k)])
 
+    def one(i):
         def run():
-            train = ranked.filter(F.col("_pos") - 1 < lo)
-            test = ranked.filter((F.col("_pos") - 1 >= lo) & (F.col("_pos") - 1 <= hi))
-            model = fit_model(train, features, target, family, params)
-            m = regression_metrics(model.transform(test), target).first()
+            train, test = ranked.filter(F.col("_pos") <= starts[i]), ranked.filter(F.col("_pos").between(starts[i] + 1, starts[i] + t))
+            m = regression_metrics(models[i].transform(test), target).first()
             tr = train.agg(F.min(period), F.max(period)).first()
             te = test.agg(F.min(period), F.max(period)).first()
             return {"fold": i, "train_start": tr[0], "train_end": tr[1], "test_start": te[0], "test_end": te[1],
                     "r2": float(m["r2"]), "mae": float(m["mae"]), "n_test": int(m["n"])}
         return run
 
-    return run_parallel([one(i) for i in range(k)], max_workers)
+    return run_parallel([one(i) for i in range(k)])
 
 
 def out_of_fold_linear(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,8 @@ from panelcast.operators import diagnostics, splits, training, validation
 from panelcast.operators import features as feat
 from panelcast.operators import scoring as scoring_ops
 from panelcast.operators.linear import fit_linear as fit_linear_model
-from panelcast.operators.models import FAMILIES, fit_model, r2_sums, run_parallel
+from panelcast.operators.models import FAMILIES, fit_tree_models, run_parallel, tree_fit
+from panelcast.operators.trees import held_out_scores, score_models
 from panelcast.plans.enrolment import BASE_FEATURES, ENGINEERED_FEATURES, ENTITY, PERIOD, TARGETS
 from panelcast.plans.workspace import EnrolmentWorkspace
 from panelcast.session import cut_lineage
@@ -45,11 +48,11 @@ def fit_ridge(spark: SparkSession, root: str, target: str = DEFAULT_TARGET, alph
 
 def _fit_trees(spark: SparkSession, root: str, family: str) -> DataFrame:
     rows, feats = model_rows(EnrolmentWorkspace(spark, root))
-    models = run_parallel([(lambda t=t: fit_model(rows, feats, t, family)) for t in TARGETS])
+    models = fit_tree_models(rows, [tree_fit(family, None, feats, t) for t in TARGETS])
     out = []
     for t, m in zip(TARGETS, models):
         fit = validation.regression_metrics(m.transform(rows), t).first()
-        importances = m.pipeline.stages[-1].featureImportances.toArray().tolist()
+        importances = m.trees.importances(len(feats)).tolist()
         out.append((t, family, {k: str(v) for k, v in m.params.items()}, int(fit["n"]), float(fit["r2"]),
                     float(fit["rmse"]), dict(zip(feats, importances))))
     return spark.createDataFrame(
@@ -160,58 +163,27 @@ def validation_curve(spark: SparkSession, root: str, target: str = DEFAULT_TARGE
     rows, feats = model_rows(EnrolmentWorkspace(spark, root))
     flagged = rows.join(splits.group_holdout(rows, ENTITY, 0.2, 42), ENTITY)
     stages = [10, 25, 50, 100, 150, 200, 300]
-    model = fit_model(flagged.filter(~F.col("is_test")), feats, target, "gradient_boosting",
-                      {"n_estimators": max(stages)})
-    gbt = model.pipeline.stages[-1]
-    assembled = model.pipeline.stages[0]
-    out = []
-    for split, cond in (("train", ~F.col("is_test")), ("test", F.col("is_test"))):
-        data = assembled.transform(flagged.filter(cond))
-        sst = data.agg((F.var_pop(target) * F.count(F.lit(1))).alias("s"), F.count(F.lit(1)).alias("n")).first()
-        mse = gbt.evaluateEachIteration(data, "squared")
-        for s in stages:
-            sse = mse[s - 1] * sst["n"]
-            r2 = 1 - sse / sst["s"] if sst["s"] > 0 else (1.0 if sse <= 1e-12 else 0.0)
-            out.append((s, split, float(r2)))
+    fit = tree_fit("gradient_boosting", {"n_estimators": max(stages)}, feats, target, ("is_test", True))
+    trees = fit_tree_models(flagged, [fit])[0].trees
+    scores = score_models(flagged, [fit] * len(stages), [replace(trees, roots=trees.roots[:s]) for s in stages])
+    out = [(s, split, score[f"{split}_r2"]) for split in ("train", "test") for s, score in zip(stages, scores)]
     return spark.createDataFrame(out, "n_estimators int, split string, r2 double")
 
 
 def compare_cv_schemes(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
-    """Shuffled row folds against grouped folds for boosted trees (200 stages) per target.
-
-    All (target, scheme, fold) fits are independent tasks in one pool of
-    concurrent fits; each reports train and test R^2 from one aggregate.
-    """
+    """Shuffled row folds against grouped folds for boosted trees (200 stages) per target."""
     rows, feats = model_rows(EnrolmentWorkspace(spark, root))
-    schemes = {
-        "shuffled": cut_lineage(rows.join(splits.row_kfold(rows, ORDER, k, 42), list(ORDER))),
-        "grouped": cut_lineage(_with_group_folds(rows, k)),
-    }
-    folds = {s: [r[0] for r in d.select("fold").distinct().orderBy("fold").collect()] for s, d in schemes.items()}
+    shuffled = splits.row_kfold(rows, ORDER, k, 42).withColumnRenamed("fold", "shuffled")
+    grouped = splits.group_kfold(rows, ENTITY, k).select(ENTITY, F.col("fold").alias("grouped"))
+    folded = cut_lineage(rows.join(shuffled, list(ORDER)).join(grouped, ENTITY))
     params = {"n_estimators": 200, "max_depth": 4, "learning_rate": 0.1}
-
-    def fit_fold(target, data, f):
-        def run():
-            model = fit_model(data.filter(F.col("fold") != f), feats, target, "gradient_boosting", params)
-            scored = model.transform(data).withColumn("_is_test", F.col("fold") == f)
-            sums = {r["_is_test"]: r for r in r2_sums(scored, target, group="_is_test").collect()}
-            return {"fold": int(f), "train_r2": float(sums[False]["r2"]), "test_r2": float(sums[True]["r2"])}
-        return run
-
-    keys, tasks = [], []
-    for target in TARGETS:
-        for scheme, data in schemes.items():
-            for f in folds[scheme]:
-                keys.append((target, scheme))
-                tasks.append(fit_fold(target, data, f))
-    scores = run_parallel(tasks)
-    grouped: dict[tuple, list[dict]] = {}
-    for key, score in zip(keys, scores):
-        grouped.setdefault(key, []).append(score)
+    cases = [(t, s) for t in TARGETS for s in ("shuffled", "grouped")]
+    fits = [tree_fit("gradient_boosting", params, feats, t, (s, f)) for t, s in cases for f in range(k)]
+    scores = held_out_scores(folded, fits)
     out = []
-    for (target, scheme), per_fold in grouped.items():
-        r = validation.summarize_cv(per_fold)
-        out.append((target, scheme, r["mean_train_r2"], r["mean_test_r2"], r["std_test_r2"], r["overfit_gap"]))
+    for i, case in enumerate(cases):
+        r = validation.summarize_cv(scores[i * k:(i + 1) * k])
+        out.append((*case, r["mean_train_r2"], r["mean_test_r2"], r["std_test_r2"], r["overfit_gap"]))
     return spark.createDataFrame(
         out, "target string, scheme string, mean_train_r2 double, mean_test_r2 double, std_test_r2 double, "
              "overfit_gap double"
@@ -229,66 +201,40 @@ def expanding_backtest(spark: SparkSession, root: str, target: str = DEFAULT_TAR
     )
 
 
-def feature_set_ablation(spark: SparkSession, root: str, k: int = 5, min_rows: int = 20) -> DataFrame:
-    """Five-fold R^2 of boosted trees per target and feature set, with and without lags.
+def _encoded_per_fold(folded: DataFrame, k: int, smoothing: float = 10.0) -> DataFrame:
+    """Add ``te_<target>_<fold>``: the municipality's smoothed target mean over all other folds."""
+    fitted = {f"te_{t}_{f}": F.when(F.col("fold") != f, F.col(t).cast("double")) for t in TARGETS for f in range(k)}
+    overall = folded.agg(*[F.avg(v).alias(name) for name, v in fitted.items()]).first()
+    per_entity = folded.groupBy(ENTITY).agg(*[
+        ((F.coalesce(F.sum(v), F.lit(0.0)) + smoothing * overall[name]) / (F.count(v) + smoothing)).alias(name)
+        for name, v in fitted.items()])
+    return folded.join(per_entity, ENTITY)
 
-    Every (target, feature set, fold) fit is an independent task; all of them
-    share one pool of concurrent fits.
-    """
+
+def feature_set_ablation(spark: SparkSession, root: str, k: int = 5, min_rows: int = 20) -> DataFrame:
+    """Five-fold R^2 of boosted trees per target and feature set, with and without lags."""
     ws = EnrolmentWorkspace(spark, root)
-    base_rows = feat.add_interactions(feat.training_rows(ws.panel))
+    base_rows = cut_lineage(feat.add_interactions(feat.training_rows(ws.panel)))
     lagged = feat.add_lags(base_rows)
     lag_names = feat.lag_feature_names()
-    sets = {
-        "base": list(BASE_FEATURES),
-        "engineered": list(ENGINEERED_FEATURES),
-        "encoded": list(ENGINEERED_FEATURES) + ["code_insee_te"],
-    }
+    sets = {"base": list(BASE_FEATURES), "engineered": list(ENGINEERED_FEATURES), "encoded": list(ENGINEERED_FEATURES)}
     shared = base_rows.dropna(subset=ENGINEERED_FEATURES + TARGETS)
-    plans = []
-    for name, cols in sets.items():
-        plans.append((name, shared, cols))
-        own = lagged.dropna(subset=[c for c in cols if c != "code_insee_te"] + lag_names + TARGETS)
-        plans.append((f"{name}+lags", own, cols + lag_names))
+    plans = [(name, shared, cols) for name, cols in sets.items()]
+    plans += [(f"{name}+lags", lagged.dropna(subset=cols + lag_names + TARGETS), cols + lag_names) for name, cols in sets.items()]
     params = {"n_estimators": 100, "max_depth": 4, "learning_rate": 0.1}
 
-    prepared = []
-    for name, data, cols in plans:
-        folded = cut_lineage(data.join(splits.row_kfold(data, ORDER, k, 42), list(ORDER)))
+    def evaluate(name, data, cols):
+        folded = cut_lineage(_encoded_per_fold(data.join(splits.row_kfold(data, ORDER, k, 42), list(ORDER)), k))
         n = folded.count()
-        if n >= min_rows:
-            folds = [r[0] for r in folded.select("fold").distinct().orderBy("fold").collect()]
-            prepared.append((name, folded, cols, n, folds))
-
-    def fit_fold(target, folded, cols, f):
-        def run():
-            train = folded.filter(F.col("fold") != f)
-            test = folded.filter(F.col("fold") == f)
-            if "code_insee_te" in cols:
-                enc = feat.target_encode(train, target, ENTITY, 10.0)
-                g = train.select(F.avg(target)).scalar()
-                attach = enc.select(ENTITY, F.col("encoded").alias("code_insee_te"))
-                train = train.join(attach, ENTITY, "left").withColumn("code_insee_te", F.coalesce("code_insee_te", g))
-                test = test.join(attach, ENTITY, "left").withColumn("code_insee_te", F.coalesce("code_insee_te", g))
-            model = fit_model(train, cols, target, "gradient_boosting", params)
-            return float(r2_sums(model.transform(test), target).first()["r2"])
-        return run
-
-    keys, tasks = [], []
-    for target in TARGETS:
-        for name, folded, cols, n, folds in prepared:
-            for f in folds:
-                keys.append((target, name, n))
-                tasks.append(fit_fold(target, folded, cols, f))
-    scores = run_parallel(tasks)
-    grouped: dict[tuple, list[float]] = {}
-    for key, score in zip(keys, scores):
-        grouped.setdefault(key, []).append(score)
-    results = []
-    for (target, name, n), tests in grouped.items():
-        mean = sum(tests) / len(tests)
-        std = (sum((x - mean) ** 2 for x in tests) / len(tests)) ** 0.5
-        results.append((target, name, n, mean, std))
+        if n < min_rows:
+            return []
+        fits = [tree_fit("gradient_boosting", params, cols + ([f"te_{t}_{f}"] if name.startswith("encoded") else []), t, ("fold", f))
+                for t in TARGETS for f in range(k)]
+        scores = held_out_scores(folded, fits)
+        summaries = [validation.summarize_cv(scores[i * k:(i + 1) * k]) for i in range(len(TARGETS))]
+        return [(t, name, n, r["mean_test_r2"], r["std_test_r2"]) for t, r in zip(TARGETS, summaries)]
+
+    results = [row for found in run_parallel([(lambda p=p: evaluate(*p)) for p in plans]) for row in found]
     return spark.createDataFrame(results, "target string, feature_set string, n_rows bigint, r2_mean double, r2_std double")
 
 
@@ -308,45 +254,68 @@ def entity_errors(spark: SparkSession, root: str, target: str = DEFAULT_TARGET,
 
 def random_search(spark: SparkSession, root: str, target: str = DEFAULT_TARGET, n_iter: int = 20,
                   k: int = 5) -> DataFrame:
-    """Seeded random search per family over grouped folds, best point refitted on all rows."""
+    """Seeded random search per family over grouped folds."""
     rows, feats = model_rows(EnrolmentWorkspace(spark, root))
     folded = cut_lineage(_with_group_folds(rows, k))
     out = []
     for family in FAMILIES:
         params, score, history = training.random_search(folded, feats, target, family, n_iter, 42)
-        fit_model(rows, feats, target, family, params)
         out.append((target, family, {k2: str(v) for k2, v in params.items()}, score, len(history)))
     return spark.createDataFrame(
         out, "target string, model_name string, best_params map<string,string>, mean_test_r2 double, n_sampled int"
     )
 
 
-def _models_name(rows: DataFrame, n_iter: int) -> str:
-    return f"models/{content_key(rows)}-{n_iter}"
+def _training_input(ws: EnrolmentWorkspace, setting: str) -> tuple[DataFrame, list[str], dict]:
+    """Rows, features and training options of a named setting."""
+    if setting == "plain":
+        rows, feats = model_rows(ws, use_engineering=False)
+        return rows, feats, {"grouped": False, "flags": {"use_engineering": False}}
+    rows, feats = model_rows(ws, use_lags=setting == "lags")
+    if setting == "latest_year":
+        newest = feat.training_rows(ws.panel).select(F.max(PERIOD)).first()[0]
+        rows = rows.filter(F.col(PERIOD) == newest)
+    return rows, feats, {"flags": {"use_lags": setting == "lags"}}
+
 
+def _models_name(rows: DataFrame, setting: str, n_iter: int) -> str:
+    return f"models/{setting}/{content_key(rows)}-{n_iter}"
 
-def _train(spark: SparkSession, rows: DataFrame, feats: list[str], n_iter: int) -> tuple[DataFrame, str]:
+
+def _train(ws: EnrolmentWorkspace, setting: str, n_iter: int) -> tuple[DataFrame, str]:
     """Train into a new folder of the lasting store and add the run to the history; selection table and folder."""
-    store, name = lasting_store(spark), _models_name(rows, n_iter)
+    rows, feats, options = _training_input(ws, setting)
+    store, name = lasting_store(ws.spark), _models_name(rows, setting, n_iter)
     version = store.new_version()
     folder = f"{store.root}/{name}/v={version}"
-    selection = training.train_and_select(rows, feats, TARGETS, folder, n_iter=n_iter)
-    store.append("model_runs", training.read_runs(spark, folder))
+    selection = training.train_and_select(rows, feats, TARGETS, folder, n_iter=n_iter, **options)
+    store.append("model_runs", training.read_runs(ws.spark, folder))
     store.commit(name, version)
     return selection, folder
 
 
-def model_store(spark: SparkSession, root: str, n_iter: int = 20) -> str:
+def model_store(spark: SparkSession, root: str, n_iter: int = 20, setting: str = "standard") -> str:
     """Folder of the newest models trained on the rows that ``root`` gives now; trains them if there are none."""
-    rows, feats = model_rows(EnrolmentWorkspace(spark, root))
-    store, name = lasting_store(spark), _models_name(rows, n_iter)
+    ws = EnrolmentWorkspace(spark, root)
+    store, name = lasting_store(spark), _models_name(_training_input(ws, setting)[0], setting, n_iter)
     version = store.current_version(name)
-    return f"{store.root}/{name}/v={version}" if version else _train(spark, rows, feats, n_iter)[1]
+    return f"{store.root}/{name}/v={version}" if version else _train(ws, setting, n_iter)[1]
 
 
 def train_and_select(spark: SparkSession, root: str, n_iter: int = 20) -> DataFrame:
     """Tune, gate, score and save one model per target; the selection table."""
-    return _train(spark, *model_rows(EnrolmentWorkspace(spark, root)), n_iter)[0]
+    return _train(EnrolmentWorkspace(spark, root), "standard", n_iter)[0].drop("selection_score")
+
+
+def compare_training_options(spark: SparkSession, root: str, n_iter: int = 20) -> DataFrame:
+    """Winners under other training options: plain folds and base features, the newest school year alone, lag features."""
+    ws, found = EnrolmentWorkspace(spark, root), None
+    for setting, flags in (("plain", (False, False, False)), ("latest_year", (True, True, False)), ("lags", (True, True, True))):
+        named = dict(zip(("use_engineering", "use_spatial_cv", "use_lags"), map(F.lit, flags)))
+        selected = _train(ws, setting, n_iter)[0].withColumns({"setting": F.lit(setting), **named})
+        found = selected if found is None else found.unionByName(selected)
+    return found.select("setting", "target", "model_name", "selection_score", "test_rmse", "test_mae", "test_r2", "test_mape",
+                        "n_samples", "use_engineering", "use_spatial_cv", "use_lags", "features")
 
 
 def model_catalog(spark: SparkSession, root: str, n_iter: int = 20) -> DataFrame:
@@ -361,9 +330,9 @@ def experiment_runs(spark: SparkSession, root: str, n_iter: int = 20) -> DataFra
     return lasting_store(spark).read_appended("model_runs")
 
 
-def _entity_scores(spark: SparkSession, root: str) -> DataFrame:
+def _entity_scores(spark: SparkSession, root: str, setting: str = "standard") -> DataFrame:
     ws = EnrolmentWorkspace(spark, root)
-    _, models = training.load_catalog(spark, model_store(spark, root), TARGETS, BASE_FEATURES)
+    _, models = training.load_catalog(spark, model_store(spark, root, setting=setting), TARGETS, BASE_FEATURES)
     latest = feat.latest_features(ws.panel, ws.municipalities)
     year = ws.panel.select(F.max(PERIOD) + 1).scalar()
     cold = feat.cold_start_features(ws.municipalities, ws.stats, ws.sales, ws.permits, ws.panel, year)
@@ -371,6 +340,21 @@ def _entity_scores(spark: SparkSession, root: str) -> DataFrame:
     return scoring_ops.score_entities(ws.municipalities, serving, models)
 
 
+def next_year_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Each municipality's predicted pupils and classes for the school year after its newest, from lag models.
+
+    The forecast is also stored as ``previsions_rentree``.
+    """
+    scores = _entity_scores(spark, root, "lags")
+    panel = EnrolmentWorkspace(spark, root).panel
+    total = F.col("nb_eleves_maternelle") + F.col("nb_eleves_elementaire")
+    newest = panel.groupBy(ENTITY).agg(F.max(PERIOD).alias("last_rentree"), F.max_by(total, PERIOD).alias("last_total"))
+    forecast = newest.join(scores, ENTITY).select(
+        ENTITY, "nom_commune", "last_rentree", "last_total", "pred_maternelle", "pred_elementaire", "pred_classes",
+        "pred_total", (F.col("pred_total") - F.col("last_total")).alias("change"))
+    return lasting_store(spark).store("previsions_rentree", forecast)[0]
+
+
 def score_entities(spark: SparkSession, root: str) -> DataFrame:
     """Predicted preschool, elementary and class counts for every municipality."""
     return _entity_scores(spark, root)

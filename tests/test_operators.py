@@ -15,7 +15,7 @@ from panelcast.operators import features as feat
 from panelcast.operators import reports, splits
 from panelcast.operators.forecast import changepoint_forecast
 from panelcast.operators.linear import fit_linear
-from panelcast.operators.models import r2_sums
+from panelcast.operators.trees import r2_sums
 from panelcast.operators.ranking import global_rank
 from panelcast.operators.scoring import housing_impact, validate_projects
 from panelcast.operators.splits import _class_schedule
