@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.session import cut_lineage
+from panelcast.session import DIMENSION_ROW_LIMIT, bounded_broadcast, cut_lineage
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
@@ -63,7 +63,7 @@ def global_rank(
             cond = ranked[c].eqNullSafe(starts[f"_rk_key{i}"])
             same_group = cond if same_group is None else same_group & cond
         ranked = (
-            ranked.join(starts, same_group)
+            ranked.join(bounded_broadcast(starts, DIMENSION_ROW_LIMIT), same_group)
             .withColumn(name, F.col("_rk_global") - F.col("_rk_start") + 1)
             .drop(*[f"_rk_key{i}" for i in range(len(partition_by))])
         )
@@ -72,6 +72,28 @@ def global_rank(
     return ranked.drop("_rk_pid", "_rk_local", "_rk_off", "_rk_global", "_rk_start")
 
 
+def group_quantiles(df: DataFrame, groups: Sequence[str], value: str, shares: Sequence[float]) -> DataFrame:
+    """Exact interpolated quantiles of the non-null values: one row per group with the array ``quantiles``.
+
+    The values are ranked over all tasks, so a group of any size is never held in one.
+    """
+    ranked = global_rank(df.filter(F.col(value).isNotNull()).select(*groups, value), [value], "_rank", groups)
+    sizes = ranked.groupBy(*groups).agg(F.max("_rank").alias("_n")).select(
+        *[F.col(g).alias(f"_of_{g}") for g in groups], "_n")
+    same = F.lit(True)
+    for g in groups:
+        same = same & F.col(g).eqNullSafe(F.col(f"_of_{g}"))
+    sized = ranked.join(bounded_broadcast(sizes, DIMENSION_ROW_LIMIT), same)
+    found = []
+    for share in shares:
+        at = (F.col("_n") - 1) * F.lit(float(share))
+        low = F.max(F.when(F.col("_rank") - 1 == F.floor(at), F.col(value)))
+        high = F.max(F.when(F.col("_rank") - 1 == F.ceil(at), F.col(value)))
+        part = F.max(at - F.floor(at))
+        found.append(F.when(part == 0, low).otherwise((1 - part) * low + part * high))
+    return sized.groupBy(*groups).agg(F.array(*found).alias("quantiles"))
+
+
 def seeded_hash(seed: int, *cols: str) -> Column:
     """A reproducible pseudo-random sort key from a seed and key columns (md5 hex)."""
     parts: list[Column] = [F.lit(str(seed))]

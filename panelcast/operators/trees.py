@@ -78,17 +78,17 @@ class TreeEnsemble:
         return total / total.sum() if total.sum() > 0 else total
 
 
-def _best_splits(values, rest, node, starts, sizes, min_leaf, allowed):
+def _best_splits(values, rest, counts, node, starts, totals, min_leaf, allowed):
     """Per node the best gain, its feature and threshold.
 
-    ``values`` and ``rest`` (targets less their node's mean) have one line per
-    feature, in order of node and value.  As ``rest`` adds up to 0 in a node, a
-    cut after ``k`` of ``m`` rows removes sum(rest[:k])^2 * m / (k * (m - k)).
+    ``values``, ``rest`` (targets less their node's mean) and ``counts`` have one
+    line per feature, in order of node and value.  As ``rest`` adds up to 0 in a
+    node, a cut after ``k`` of ``m`` rows removes sum(rest[:k])^2 * m / (k * (m - k)).
     """
-    place = np.arange(len(node)) - starts[node] + 1
-    behind = sizes[node] - place
-    fits = (place >= min_leaf) & (behind >= max(min_leaf, 1))
-    gain = np.cumsum(rest, axis=1) ** 2 * np.where(fits, sizes[node] / np.maximum(place * behind, 1), 0.0)
+    left = np.cumsum(counts, axis=1) - (np.cumsum(totals) - totals)[node]
+    right = totals[node] - left
+    gain = np.cumsum(rest, axis=1) ** 2 * totals[node] / np.maximum(left * right, 1.0)
+    gain[np.minimum(left, right) < max(min_leaf, 1)] = 0.0
     gain[:, :-1][values[:, 1:] <= values[:, :-1]] = 0.0
     if not allowed.all():
         gain *= allowed[:, node]
@@ -102,35 +102,37 @@ def _best_splits(values, rest, node, starts, sizes, min_leaf, allowed):
     return best, feature, np.where(middle < high, middle, low)
 
 
-def grow_tree(x, order, y, max_depth, min_leaf, n_candidates, rng) -> list[np.ndarray]:
+def grow_tree(x, order, counts, sums, max_depth, min_leaf, n_candidates, rng) -> list[np.ndarray]:
     """One least-squares tree, level by level: arrays feature, threshold, left, value and cover.
 
-    ``x`` has one line per feature, and ``order`` the drawn rows in order of that
-    feature's value, a row drawn twice being listed twice.  Every split looks at
-    ``n_candidates`` features.
+    ``x`` has one line per feature and a column for each distinct row; ``counts``
+    and ``sums`` are the number of drawn rows there and the sum of their targets.
+    ``order`` lists the distinct rows by each feature's value.  Every split looks
+    at ``n_candidates`` features.
     """
     starts, sizes = np.array([0]), np.array([order.shape[1]])
-    least_gain = 1e-10 * float(np.sum(y[order[0]] ** 2))
+    least_gain = 1e-10 * float(np.sum(sums[order[0]] ** 2 / counts[order[0]]))
     levels, first, depth = [], 0, 0
     while len(starts):
         rows, node = order[0], np.repeat(np.arange(len(starts)), sizes)
-        value = np.add.reduceat(y[rows], starts) / sizes
+        cover = np.add.reduceat(counts[rows], starts)
+        value = np.add.reduceat(sums[rows], starts) / cover
         feature, threshold = np.zeros(len(starts), dtype=int), np.zeros(len(starts))
         split = np.zeros(len(starts), dtype=bool)
         if max_depth is None or depth < max_depth:
             allowed = np.ones((len(x), len(starts)), dtype=bool)
             if n_candidates < len(x):
                 allowed = rng.random(allowed.shape).argsort(axis=0).argsort(axis=0) < n_candidates
-            rest = np.zeros(len(y))
-            rest[rows] = y[rows] - value[node]
-            gain, feature, threshold = _best_splits(np.take_along_axis(x, order, axis=1), rest[order], node, starts,
-                                                    sizes, min_leaf, allowed)
+            rest = np.zeros(len(sums))
+            rest[rows] = sums[rows] - counts[rows] * value[node]
+            gain, feature, threshold = _best_splits(np.take_along_axis(x, order, axis=1), rest[order], counts[order],
+                                                    node, starts, cover, min_leaf, allowed)
             split = gain > least_gain
         n_children = 2 * int(split.sum())
         left = np.full(len(starts), -1)
         left[split] = first + len(starts) + np.arange(0, n_children, 2)
-        levels.append((feature, threshold, left, value, sizes.astype(float)))
-        child = np.full(len(y), -1)
+        levels.append((feature, threshold, left, value, cover))
+        child = np.full(len(sums), -1)
         child[rows] = np.where(split[node], left[node] - first - len(starts) + (x[feature[node], rows] > threshold[node]), -1)
         child_of = child[order]
         if not split.all():
@@ -158,7 +160,8 @@ def grow_ensemble(x: np.ndarray, y: np.ndarray, family: str, params: dict) -> Tr
     if not len(y):
         raise ValueError("no training rows")
     rng = np.random.default_rng(int(params.get("seed", 42)))
-    by_feature = np.ascontiguousarray(x.T)
+    distinct, place = np.unique(x, axis=0, return_inverse=True)
+    by_feature = np.ascontiguousarray(distinct.T)
     order = np.argsort(by_feature, axis=1, kind="stable")
     n, n_trees = len(y), int(params["n_estimators"])
     grow = dict(max_depth=params.get("max_depth"), min_leaf=int(params.get("min_samples_leaf", 1)),
@@ -169,13 +172,14 @@ def grow_ensemble(x: np.ndarray, y: np.ndarray, family: str, params: dict) -> Tr
             drawn, rate = rng.integers(0, n, n), 1.0 / n_trees
         else:
             drawn, rate = rng.permutation(n)[:max(1, int(float(params.get("subsample", 1.0)) * n))], float(params["learning_rate"])
-        times = np.bincount(drawn, minlength=n)
-        own_order = np.repeat(order.ravel(), times[order.ravel()]).reshape(len(order), -1)
-        feature, threshold, left, value, cover = grow_tree(by_feature, own_order, rest, **grow)
+        counts = np.bincount(place[drawn], minlength=len(distinct)).astype(float)
+        sums = np.bincount(place[drawn], weights=rest[drawn], minlength=len(distinct))
+        drawn_order = order[counts[order] > 0].reshape(len(order), -1)
+        feature, threshold, left, value, cover = grow_tree(by_feature, drawn_order, counts, sums, **grow)
         tree = TreeEnsemble(0.0, np.array([0]), feature, threshold, left, rate * value, cover)
         trees.append(tree)
         if family == "gradient_boosting":
-            rest = rest - tree.leaf_values(x)[:, 0]
+            rest = rest - tree.leaf_values(distinct)[place, 0]
     sizes = [len(t.left) for t in trees]
     roots = np.cumsum(sizes) - sizes
     left = np.concatenate([np.where(t.left >= 0, t.left + r, -1) for t, r in zip(trees, roots)])
