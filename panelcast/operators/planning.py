@@ -23,7 +23,7 @@ from panelcast.plans.enrolment import (
 
 GRADES = ["cp", "ce1", "ce2", "cm1", "cm2"]
 
-PUPILS = F.col("nb_eleves_maternelle") + F.col("nb_eleves_elementaire")
+PUPILS = "nb_eleves_maternelle + nb_eleves_elementaire"
 
 
 def school_needs(valid_projects: DataFrame, municipalities: DataFrame, panel: DataFrame) -> DataFrame:
@@ -34,7 +34,7 @@ def school_needs(valid_projects: DataFrame, municipalities: DataFrame, panel: Da
         F.count(F.lit(1)).alias("n_projects"), F.sum(F.col("nb_logements").cast("bigint")).alias("nb_logements"),
         F.sum(F.col("nb_logements") * CHILDREN_PER_DWELLING * size * rooms).alias("enfants"))
     newest = panel.groupBy("code_insee").agg(F.max("rentree").alias("rentree"), F.max_by(F.struct(
-        PUPILS.alias("nb_eleves"), "nb_classes"), "rentree").alias("_now")).select("code_insee", "rentree", "_now.*")
+        F.expr(PUPILS).alias("nb_eleves"), "nb_classes"), "rentree").alias("_now")).select("code_insee", "rentree", "_now.*")
     known = municipalities.groupBy("code_insee").agg(F.min("nom_commune").alias("nom_commune"))
     joined = known.join(planned, "code_insee", "full").join(newest, "code_insee", "left")
     joined = joined.fillna(0, ["n_projects", "nb_logements", "enfants"])
@@ -50,7 +50,7 @@ def school_needs(valid_projects: DataFrame, municipalities: DataFrame, panel: Da
 
 def permit_lead_effect(enrolment: DataFrame, permits: DataFrame, max_lead: int = 5) -> DataFrame:
     """Change in pupils per newly permitted dwelling, for permits of 0 to ``max_lead`` years before."""
-    totals = enrolment.select("code_insee", "rentree", PUPILS.alias("total")).filter("total IS NOT NULL")
+    totals = enrolment.select("code_insee", "rentree", F.expr(PUPILS).alias("total")).filter("total IS NOT NULL")
     before = totals.select("code_insee", (F.col("rentree") + 1).alias("rentree"), F.col("total").alias("before"))
     changes = totals.join(before, ["code_insee", "rentree"]).select(
         "code_insee", "rentree", (F.col("total") - F.col("before")).alias("change"))

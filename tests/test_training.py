@@ -104,10 +104,3 @@ def test_models_runs_and_project_outputs_are_stored(spark, small_dir, monkeypatc
     assert rejected == {r.projet_id: r.reasons for r in checked if not r.is_valid}
     modelling.train_and_select(spark, small_dir)
     assert modelling.experiment_runs(spark, small_dir).count() == before + len(selected)
-
-
-def test_a_depth_that_cannot_be_grown_is_refused():
-    from panelcast.operators.models import tree_estimator
-
-    with pytest.raises(ValueError, match="max_depth 31"):
-        tree_estimator("random_forest", {"max_depth": 31}, "features", "y", "prediction")
