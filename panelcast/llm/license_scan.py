@@ -1,15 +1,13 @@
 """Find license notices inside documents.
 
-A document's word pairs are looked up among those of all notices; other pairs
-cannot add to a match.  The pairs found are gathered in overlapping windows of
-text, each twice as long as the longest notice, so that every notice lies whole
-in one of them.  MinHash bands bring each window to the notices it may hold,
-and the share of a notice's pairs in the window decides.
-
-The bands are single MinHash values.  A window that holds a notice next to
-others resembles it by some share ``s``; all ``bands`` miss it with a chance of
-(1 - s) to the power ``bands``, which is below one in 10,000 for a notice that
-makes up a quarter of the known pairs in its window.
+Texts are compared by runs of three words.  Every run of a document is looked
+up among those of all notices, so no notice can be missed.  A short notice must
+stand there word for word: one word more or less makes another license of it.
+A long text may differ in places, such as the name of the copyright holder; it
+counts by the share of its runs that lie in one window of the document.
+
+License texts quote and contain each other.  Where two matches rest on the same
+words, the one that explains more of them stays.
 """
 
 from __future__ import annotations
@@ -30,61 +28,78 @@ NOTICES = [
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
 ]
 
+RUN = 3  # words in a run
+LONG = 60  # a notice of so many words may differ in places
+
 
 def notices(spark: SparkSession) -> DataFrame:
     """The known notices as a table of license_id and text."""
     return spark.createDataFrame(NOTICES, "license_id string, text string")
 
 
-def _pairs(text: Column) -> Column:
-    """Hashes of neighbouring words, by place; words are ASCII letters and digits, lower-cased."""
-    words = F.filter(F.split(F.lower(text), "[^a-z0-9]+"), lambda w: w != "")
-    after = F.slice(words, F.lit(2), F.size(words))
-    both = F.filter(F.arrays_zip(words.alias("a"), after.alias("b")), lambda p: p["b"].isNotNull())
-    return F.transform(both, lambda p: F.xxhash64(p["a"], p["b"]))
+def _words(text: Column) -> Column:
+    """Words are ASCII letters and digits, lower-cased."""
+    return F.array_remove(F.split(F.lower(text), "[^a-z0-9]+"), "")
+
 
+def _runs(table: DataFrame, text: str, run: int, *keep: Column) -> DataFrame:
+    """``keep`` with place and a hash of every run of ``run`` words in ``text``."""
+    words = _words(F.col(text))
+    shifted = F.arrays_zip(*[F.slice(words, k + 1, F.size(words)).alias(f"w{k}") for k in range(run)])
+    return (
+        table.where(F.col(text).isNotNull()).select(*keep, F.posexplode(shifted).alias("place", "_run"))
+        .where(F.col(f"_run.w{run - 1}").isNotNull())
+        .withColumn("run", F.xxhash64(*[F.col(f"_run.w{k}") for k in range(run)])).drop("_run"))
 
-def _minima(pair: str, bands: int) -> list[Column]:
-    return [F.min(F.xxhash64(F.lit(k), F.col(pair))).alias(f"m{k}") for k in range(bands)]
 
+def _best(matches: Column) -> Column:
+    """Of matches in falling order those that do not rest on words of a better one for another license."""
+    def taken(best: Column, match: Column) -> Column:
+        return F.exists(best, lambda b: (b["license_id"] != match["license_id"]) & (
+            2 * F.size(F.array_intersect(b["places"], match["places"])) > F.size(match["places"])))
 
-def _keys(bands: int) -> Column:
-    return F.explode(F.array(*[F.xxhash64(F.lit(k), F.col(f"m{k}")) for k in range(bands)])).alias("key")
+    return F.aggregate(matches, F.slice(matches, 1, 0), lambda best, m: F.when(taken(best, m), best).otherwise(F.concat(best, F.array(m))))
 
 
 def find_licenses(
     documents: DataFrame, templates: DataFrame, text: str = "text", doc_id: str = "doc_id", least: float = 0.8,
-    bands: int = 32, most_pairs: int = 100_000,
+    most_runs: int = 200_000,
 ) -> DataFrame:
     """One row per document and license found: doc_id, license_id, containment and place.
 
-    ``containment`` is the largest share of a notice's word pairs found in one
-    window, ``least`` or more; ``place`` is the number of the first word of the
-    first such window's matches.  ``templates`` has license_id and text;
-    templates of fewer than two words, null texts and documents without a match
-    give no row.  Rows that repeat an id count as one document.
+    ``templates`` has license_id and text.  ``containment`` is the largest share
+    of a notice's runs found in one place: 1 for notices of fewer than ``LONG``
+    words, ``least`` or more for longer ones.  ``place`` is the number of the
+    first word of the first match.  Null texts, templates without words and
+    documents without a match give no row.  Rows that repeat an id count as one
+    document.
     """
-    sets = (
-        templates.where("text IS NOT NULL").select("license_id", F.array_distinct(_pairs(F.col("text"))).alias("pairs"))
-        .where("size(pairs) > 0").distinct())
-    totals = sets.agg(F.max(F.size("pairs")).alias("longest"), F.sum(F.size("pairs")).alias("all")).first()
-    stride = (totals["longest"] or 1) + 1
-
-    def small(table: DataFrame) -> DataFrame:
-        """Send a table made from the templates to all tasks only if it is small."""
-        return F.broadcast(table) if (totals["all"] or 0) <= most_pairs else table
-
-    known = small(sets.select(F.explode("pairs").alias("pair")).distinct())
-    found = documents.select(F.col(doc_id).alias("doc_id"), F.posexplode(_pairs(F.col(text))).alias("place", "pair")).join(known, "pair")
-    window = F.floor(F.col("place") / stride)
-    windows = (
-        found.select("doc_id", "place", "pair", F.explode(F.array(window - 1, window)).alias("window"))
-        .groupBy("doc_id", "window")
-        .agg(F.min("place").alias("place"), F.collect_set("pair").alias("held"), *_minima("pair", bands)))
-    exploded = sets.withColumn("pair", F.explode("pairs")).groupBy("license_id", "pairs").agg(*_minima("pair", bands))
-    bucket = small(exploded.select("license_id", "pairs", _keys(bands)))
-    share = F.size(F.array_intersect("held", "pairs")) / F.size("pairs")
+    known = templates.select("license_id", "text", F.size(_words(F.col("text"))).alias("length")).where("length > 0").distinct()
+    run = min(RUN, known.agg(F.min("length")).first()[0] or RUN)
+    key = F.xxhash64("license_id", "text").alias("template")
+    parts = _runs(known, "text", run, F.col("license_id"), key, F.col("length"))
+    # A run that a long text repeats counts once.
+    long = F.col("length") >= LONG
+    parts = parts.groupBy("license_id", "template", "length", "run", F.when(~long, F.col("place")).alias("_at")).agg(
+        F.min("place").alias("at")).drop("_at")
+    totals = parts.groupBy("template").agg(F.count("*").alias("total"))
+    parts = parts.join(totals, "template")
+    # Only a small table is sent to all tasks.
+    parts = F.broadcast(parts) if parts.count() <= most_runs else parts
+
+    # A short notice has one start; a long text lies whole in one of two windows, with room for a quarter more words.
+    window = F.floor(F.col("place") / F.ceil(F.col("length") * 1.25))
+    start = F.when(long, F.array(window - 1, window)).otherwise(F.array((F.col("place") - F.col("at")).cast("long")))
+    found = _runs(documents, text, run, F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("copy")).join(parts, "run")
+    matches = (
+        found.select("doc_id", "copy", "license_id", "template", "total", "length", "place", "at", F.explode(start).alias("start"))
+        .groupBy("doc_id", "copy", "license_id", "template", "total", "length", "start")
+        .agg(F.collect_set("at").alias("held"), F.collect_set("place").alias("places"))
+        .withColumn("containment", F.size("held") / F.col("total"))
+        .where(F.col("containment") >= F.when(long, least).otherwise(1.0)))
+    match = F.struct(F.size("held").alias("n"), "containment", "license_id", "places")
     return (
-        windows.select("doc_id", "place", "held", _keys(bands)).join(bucket, "key")
-        .select("doc_id", "license_id", "place", share.alias("containment")).where(F.col("containment") >= least)
-        .groupBy("doc_id", "license_id").agg(F.max("containment").alias("containment"), F.min("place").alias("place")))
+        matches.groupBy("doc_id", "copy").agg(F.sort_array(F.collect_list(match), asc=False).alias("matches"))
+        .select("doc_id", F.explode(_best(F.col("matches"))).alias("m"))
+        .groupBy("doc_id", F.col("m.license_id").alias("license_id"))
+        .agg(F.max("m.containment").alias("containment"), F.min(F.array_min("m.places")).alias("place")))

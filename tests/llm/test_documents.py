@@ -167,8 +167,18 @@ def test_mix_meets_targets(spark, empty):
 
 def test_license_notices(spark, empty):
     known = license_scan.notices(spark)
-    texts = ["foo " * 500 + "released under the MIT License. bar", "Licensed under CC BY-NC 4.0.", "the license of the work", None, ""]
+    # Made-up texts around notices.
+    texts = {
+        "foo " * 500 + "released under the MIT License. bar": {"MIT"},
+        "Licensed under CC BY-NC 4.0.": {"CC-BY-NC-4.0"},
+        "Licensed under CC BY-SA 4.0. Text: licensed under CC BY 4.0.": {"CC-BY-SA-4.0", "CC-BY-4.0"},
+        "This work is licensed under the GNU Lesser General Public License, version 3.": {"LGPL-3.0"},
+        "This work is licensed under the GNU General Public License, version 2.": {"GPL-2.0"},
+        "the license of the work": set(), None: set(), "": set(),
+    }
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    found = {(r.doc_id, r.license_id): r.containment for r in license_scan.find_licenses(docs, known).collect()}
-    assert found[0, "MIT"] == 1.0 and found[1, "CC-BY-NC-4.0"] == 1.0 and {k[0] for k in found} == {0, 1}
+    found = license_scan.find_licenses(docs, known).collect()
+    listed = {r["license_id"] for r in known.collect()}
+    assert sorted((r.doc_id, r.license_id) for r in found) == sorted((i, x) for i, ids in enumerate(texts.values()) for x in ids & listed)
+    assert all(r.containment == 1.0 for r in found)
     assert license_scan.find_licenses(empty, known).collect() == []
