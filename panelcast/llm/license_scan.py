@@ -12,29 +12,87 @@ words, the one that explains more of them stays.
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# License identifiers and the sentences that grant them.
-NOTICES = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("MIT", "Released under the MIT License."),
+TEXTS = Path(__file__).with_name("licenses")  # whole texts, named by license
+
+# What short notices call a license.
+NAMES = {
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "3-Clause BSD License", "New BSD License"],
+    "BSL-1.0": ["Boost Software License, Version 1.0"],
+    "CC0-1.0": ["CC0 1.0", "Creative Commons CC0 1.0", "Creative Commons Zero v1.0"],
+    "EPL-1.0": ["Eclipse Public License v1.0", "Eclipse Public License v. 1.0", "Eclipse Public License 1.0", "Eclipse Public License, Version 1.0"],
+    "EPL-2.0": ["Eclipse Public License v2.0", "Eclipse Public License v. 2.0", "Eclipse Public License 2.0", "Eclipse Public License, Version 2.0"],
+    "ISC": ["ISC License"],
+    "MIT": ["MIT License"],
+    "MPL-1.1": ["Mozilla Public License, Version 1.1", "Mozilla Public License, v. 1.1"],
+    "MPL-2.0": ["Mozilla Public License, Version 2.0", "Mozilla Public License, v. 2.0"],
+    "Unlicense": ["The Unlicense"],
+}
+GNU = {
+    "AGPL": ("GNU Affero General Public License", ["3"]),
+    "GPL": ("GNU General Public License", ["1", "2", "3"]),
+    "LGPL": ("GNU Lesser General Public License", ["2.1", "3"]),
+}
+CREATIVE_COMMONS = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives", "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+
+# Notices in a wording of their own.  The first sentence of the BSD licenses does not tell which of them it is.
+SENTENCES = [
+    ("CC0-1.0", "has waived all copyright and related or neighboring rights to"),
+    ("LGPL-2.0", "GNU Library General Public License as published by the Free Software Foundation, either version 2 of the License"),
+    ("LicenseRef-BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain"),
 ]
 
+# The GNU Affero license is the GNU General Public License with another section 13.
+REMOTE_USE = """13. Remote Network Interaction; Use with the GNU General Public License.
+Notwithstanding any other provision of this License, if you modify the Program, your modified version must prominently
+offer all users interacting with it remotely through a computer network (if your version supports such interaction) an
+opportunity to receive the Corresponding Source of your version by providing access to the Corresponding Source from a
+network server at no charge, through some standard or customary means of facilitating copying of software.
+"""
+
 RUN = 3  # words in a run
 LONG = 60  # a notice of so many words may differ in places
 
 
+def _known() -> list[tuple[str, str]]:
+    """License identifiers and the texts and sentences that grant them."""
+    known = [(path.stem, path.read_text("utf-8")) for path in sorted(TEXTS.glob("*.txt"))]
+    before, after = dict(known)["GPL-3.0"].split("  13. Use with the GNU Affero General Public License.")
+    known.append(("AGPL-3.0", before + REMOTE_USE + after[after.index("  14. Revised Versions"):]))
+    known += SENTENCES
+    under = ["under the", "under the terms of the", "subject to the terms of the", "under"]
+    known += [(key, f"{lead} {name}") for key, names in NAMES.items() for name in names for lead in under]
+    for key, (name, versions) in GNU.items():
+        for v in versions:
+            license_id = f"{key}-{v if '.' in v else v + '.0'}"
+            known += [(license_id, text) for text in (
+                f"under the {name} version {v}", f"under the {name} v{v}", f"under the terms of the {name} version {v}",
+                f"under the terms of the {name} v{v}", f"under the terms of version {v} of the {name}",
+                f"{name} as published by the Free Software Foundation, either version {v} of the License",
+                f"{name} as published by the Free Software Foundation, version {v}")]
+    for key, name in CREATIVE_COMMONS.items():
+        for v in ("2.0", "2.5", "3.0", "4.0"):
+            known += [(f"CC-{key}-{v}", text) for text in (
+                f"under CC {key} {v}", f"under a CC {key} {v}", f"under the CC {key} {v}", f"under a Creative Commons {name} {v}",
+                f"under the Creative Commons {name} {v}", f"Creative Commons {name} {v} International Public License",
+                f"creativecommons.org/licenses/{key}/{v}")]
+    return known + [(key, f"SPDX-License-Identifier: {key}") for key in sorted({key for key, _ in known}) if "Ref" not in key]
+
+
 def notices(spark: SparkSession) -> DataFrame:
     """The known notices as a table of license_id and text."""
-    return spark.createDataFrame(NOTICES, "license_id string, text string")
+    return spark.createDataFrame(_known(), "license_id string, text string")
 
 
 def _words(text: Column) -> Column:

@@ -182,3 +182,20 @@ def test_license_notices(spark, empty):
     assert sorted((r.doc_id, r.license_id) for r in found) == sorted((i, x) for i, ids in enumerate(texts.values()) for x in ids & listed)
     assert all(r.containment == 1.0 for r in found)
     assert license_scan.find_licenses(empty, known).collect() == []
+
+
+def test_license_texts_and_usual_headers(spark):
+    texts = {path.stem: path.read_text("utf-8") for path in license_scan.TEXTS.glob("*.txt")}
+    agpl = next(t for k, t in license_scan._known() if k == "AGPL-3.0")
+    cases = [*texts.items(), ("AGPL-3.0", agpl)]
+    gnu = "it under the terms of the GNU {}General Public License as published by the Free Software Foundation, either version {} of the License, or"
+    cases += [
+        ("GPL-2.0", gnu.format("", 2)), ("GPL-3.0", gnu.format("", 3)), ("LGPL-2.1", gnu.format("Lesser ", 2.1)), ("AGPL-3.0", gnu.format("Affero ", 3)),
+        ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+        ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+        ("EPL-2.0", "made available under the terms of the Eclipse Public License 2.0 which is available at"),
+        ("BSD-2-Clause", texts["BSD-2-Clause"].replace("COPYRIGHT HOLDERS", "FOO PROJECT")),
+    ]
+    docs = spark.createDataFrame([(i, f"some words {text} more words") for i, (_, text) in enumerate(cases)], "doc_id long, text string")
+    found = license_scan.find_licenses(docs, license_scan.notices(spark)).collect()
+    assert sorted((r.doc_id, r.license_id) for r in found) == [(i, key) for i, (key, _) in enumerate(cases)]
