@@ -3,8 +3,9 @@
 Every record of a WARC file is a leaf.  A node above covers a fixed range of
 byte offsets and hashes what lies in it, in order of offset; each level covers
 ``fanout`` times as much as the one below.  Two replicas are compared from the
-top: only under ranges that differ are the next level's nodes looked at, down
-to the damaged records.
+top: only under ranges that differ are the next level's nodes looked at.  In
+these ranges records are matched by id, because one lost or shortened record
+moves all that follow it.
 """
 
 from __future__ import annotations
@@ -58,8 +59,10 @@ def audit_replicas(original: DataFrame, replica: DataFrame) -> DataFrame:
     """Damaged records of ``replica``: file, offset, record_id, expected, found and damage.
 
     Both sides are indexes as :func:`record_index` makes them; ``damage`` is
-    ``missing``, ``extra`` or ``changed``.  Equal replicas and two empty ones
-    give no row.  A null file name is a file like any other.
+    ``missing``, ``extra`` or ``changed``.  A record that only lies elsewhere in
+    its file is intact; ``offset`` is its place in the original, or in the
+    replica if it is extra.  Equal replicas and two empty ones give no row.  A
+    null file name is a file like any other.
     """
     farthest = original.unionByName(replica).agg(F.max("offset")).first()[0] or 0
     levels, covered = 1, RANGE_BYTES
@@ -67,10 +70,10 @@ def audit_replicas(original: DataFrame, replica: DataFrame) -> DataFrame:
         levels, covered = levels + 1, covered * FANOUT
     trees = list(zip(hash_tree(original, levels), hash_tree(replica, levels)))
 
-    def differing(left: DataFrame, right: DataFrame, at: str) -> DataFrame:
-        """Entries of either side that the other lacks or has otherwise."""
+    def differing(left: DataFrame, right: DataFrame) -> DataFrame:
+        """Nodes of either side that the other lacks or has otherwise."""
         right = right.select(*[F.col(c).alias(f"_{c}") for c in right.columns])
-        same = F.col("file").eqNullSafe(F.col("_file")) & (F.col(at) == F.col(f"_{at}"))
+        same = F.col("file").eqNullSafe(F.col("_file")) & (F.col("node") == F.col("_node"))
         return left.join(right, same, "full").where(~F.col("digest").eqNullSafe(F.col("_digest")))
 
     def under(table: DataFrame, suspects: DataFrame, node: Column) -> DataFrame:
@@ -81,15 +84,26 @@ def audit_replicas(original: DataFrame, replica: DataFrame) -> DataFrame:
         file = F.when(F.col("node").isNull(), F.col("_file")).otherwise(F.col("file"))
         return cut_lineage(found.select(file.alias("in_file"), F.coalesce("node", "_node").alias("in_node")))
 
-    suspects = ranges(differing(*trees[-1], "node"))
+    suspects = ranges(differing(*trees[-1]))
     for left, right in reversed(trees[:-1]):
         parent = F.floor(F.col("node") / FANOUT)
-        suspects = ranges(differing(under(left, suspects, parent), under(right, suspects, parent), "node"))
+        suspects = ranges(differing(under(left, suspects, parent), under(right, suspects, parent)))
     place = F.floor(F.col("offset") / RANGE_BYTES)
-    damaged = differing(under(original, suspects, place), under(replica, suspects, place), "offset")
-    lost, added = F.col("_digest").isNull(), F.col("digest").isNull()
-    return damaged.select(
-        F.when(added, F.col("_file")).otherwise(F.col("file")).alias("file"), F.coalesce("offset", "_offset").alias("offset"),
-        F.when(added, F.col("_record_id")).otherwise(F.col("record_id")).alias("record_id"),
-        F.col("digest").alias("expected"), F.col("_digest").alias("found"),
-        F.when(lost, "missing").when(added, "extra").otherwise("changed").alias("damage"))
+    columns = ["file", "record_id", "offset", "digest"]
+    both = (
+        under(original, suspects, place).select(*columns, F.lit(True).alias("ours"))
+        .unionByName(under(replica, suspects, place).select(*columns, F.lit(False).alias("ours"))).repartition("file", "record_id"))
+
+    def numbered(table: DataFrame, *keys: str) -> DataFrame:
+        return table.withColumn("nth", F.row_number().over(Window.partitionBy(*keys, "ours").orderBy("offset")))
+
+    # Equal records cancel out; what is left under an id was changed, lost or added.
+    equal = ["file", "record_id", "digest"]
+    left = numbered(both, *equal).groupBy(*equal, "nth").agg(
+        F.count("*").alias("n"), F.first("offset").alias("offset"), F.first("ours").alias("ours")).where("n = 1").drop("n", "nth")
+    of = lambda ours, column: F.max(F.when(F.col("ours") == ours, F.col(column)))
+    return numbered(left, "file", "record_id").groupBy("file", "record_id", "nth").agg(
+        F.coalesce(of(True, "offset"), of(False, "offset")).alias("offset"),
+        of(True, "digest").alias("expected"), of(False, "digest").alias("found"),
+    ).select("file", "offset", "record_id", "expected", "found",
+             F.when(F.col("found").isNull(), "missing").when(F.col("expected").isNull(), "extra").otherwise("changed").alias("damage"))

@@ -21,6 +21,11 @@ def test_audit_finds_exactly_the_damage(spark):
     bad = pages.withColumn("html", F.when(F.col("page_id").isin(17, 250), F.overlay("html", F.lit("y"), F.lit(1))).otherwise(F.col("html")))
     found = audit_replicas(index(pages), index(bad.where("page_id < 299"))).collect()
     assert {(r.record_id, r.damage) for r in found} == {(17, "changed"), (250, "changed"), (299, "missing"), (300, "missing")}
+    # More made-up damage, in mid-file: a record lost, one cut short, and one added under an id that exists.
+    moved = pages.where("page_id != 20").withColumn("html", F.when(F.col("page_id") == 41, "x").otherwise(F.col("html")))
+    moved = moved.unionByName(spark.createDataFrame([(60, "http://a/new", "new")], pages.schema))
+    found = audit_replicas(index(pages), index(moved)).collect()
+    assert sorted((r.record_id, r.damage) for r in found) == [(20, "missing"), (41, "changed"), (60, "extra")]
     assert audit_replicas(index(pages), index(pages)).collect() == []
     none = index(pages.limit(0))
     assert audit_replicas(none, none).collect() == []
