@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -25,8 +25,8 @@ def group_copies(
 
     The smallest id of equal texts stays, or with ``largest`` the largest.
     Null texts equal empty ones.  Ids should be unique: rows that repeat an id
-    count towards ``group_size`` and are kept or dropped together.  A null id
-    stays only where its group has no other.
+    count towards ``group_size`` and are marked alike; :func:`drop_copies` keeps
+    one of them.  A null id stays only where its group has no other.
     """
     rows = documents.select(
         F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
@@ -42,7 +42,22 @@ def group_copies(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
 
 
+def one_row_each(documents: DataFrame, key: Column, kept: DataFrame) -> DataFrame:
+    """One row of ``documents`` for each ``key`` that ``kept`` has in its only column.
+
+    Where several rows have a key, a hash of their columns decides.  The rows
+    are already dealt out by key for the join, so the choice moves none.
+    """
+    columns = documents.columns
+    row = F.xxhash64(*[F.col(f"`{c}`") for c, kind in documents.dtypes if "map<" not in kind])
+    found = documents.withColumn("_key", key).join(kept.toDF("_key"), "_key", "left_semi")
+    first = F.row_number().over(Window.partitionBy("_key").orderBy(row))
+    return found.withColumn("_nth", first).where("_nth = 1").select(*[f"`{c}`" for c in columns])
+
+
 def drop_copies(documents: DataFrame, text: str = "text", doc_id: str = "doc_id", largest: bool = False) -> DataFrame:
-    """The rows of ``documents`` that stay, with all their columns."""
-    kept = group_copies(documents, text, doc_id, largest).where("kept").select(F.col("doc_id").alias("_kept_id"))
-    return documents.join(kept, documents[doc_id].eqNullSafe(kept["_kept_id"]), "left_semi")
+    """One row of ``documents`` for each text, with all its columns, even if ids repeat or are null."""
+    kept = group_copies(documents, text, doc_id, largest).where("kept").select(
+        F.struct(F.col("doc_id").alias("id"), F.col("text_sha256").alias("text")))
+    key = F.struct(F.col(doc_id).alias("id"), F.sha2(F.coalesce(F.col(text), F.lit("")), 256).alias("text"))
+    return one_row_each(documents, key, kept)

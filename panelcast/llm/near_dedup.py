@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from panelcast.llm.columns import append_columns
 from panelcast.llm.components import connected_components
+from panelcast.llm.exact_dedup import one_row_each
 from panelcast.llm.words import lower_ascii, mix, spaced_words, split_words, text_buffer, windows
 from panelcast.session import cut_lineage
 
@@ -202,6 +203,13 @@ def near_duplicates(
 
 
 def drop_near_duplicates(documents: DataFrame, text: str = "text", doc_id: str = "doc_id", **options) -> DataFrame:
-    """The rows of ``documents`` that stay: one of each component of :func:`near_duplicates`, with all their columns."""
-    kept = near_duplicates(documents, text, doc_id, **options).where("kept").select(F.col("doc_id").alias("_kept_id"))
-    return documents.join(kept, documents[doc_id].eqNullSafe(kept["_kept_id"]), "left_semi")
+    """One row of each component of :func:`near_duplicates`, with all its columns.
+
+    Where ids repeat or are null, rows are told apart by id and text.
+    """
+    key = F.col(doc_id)
+    if not documents.groupBy(key.alias("id")).count().where("count > 1 OR id IS NULL").isEmpty():
+        key = F.struct(key.isNull().alias("no_id"), key.alias("id"), F.xxhash64(F.coalesce(F.col(text), F.lit(""))).alias("text"))
+    keyed = documents.select(key.alias("doc_id"), F.col(text).alias("text"))
+    kept = near_duplicates(keyed, **options).where("kept").select("doc_id")
+    return one_row_each(documents, key, kept)

@@ -79,6 +79,17 @@ def test_exact_copies_even_when_hashes_collide(documents, empty, content_hash):
     assert exact_dedup.group_copies(empty).collect() == []
 
 
+def test_one_row_stays_for_each_text_when_ids_repeat(spark):
+    # Made-up rows: one loaded twice, an id with two texts, null ids.
+    a, b, c = ("alpha beta gamma delta " * 3, "one two three four five six", "red green blue black white")
+    rows = [(1, a), (1, a), (2, a), (2, b), (3, b), (None, c), (None, c), (None, a), (4, None), (4, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = exact_dedup.drop_copies(docs).collect()
+    assert sorted((r.text or "", r.doc_id) for r in kept) == [("", 4), (a, 1), (b, 2), (c, None)]
+    kept = near_dedup.drop_near_duplicates(docs.where("text <> ''"), words=3).collect()
+    assert sorted(r.text for r in kept) == sorted([a, b, c])
+
+
 def test_suffix_array_sorts_all_suffixes():
     rng = random.Random(1)
     for _ in range(200):
