@@ -17,10 +17,13 @@ LEAST_LANGUAGE_SCORE = 0.3
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters and those that fit none of the languages that the corpus names."""
+    """Drop documents without letters and those that fit none of the languages that the corpus names.
+
+    A text too short to have n-grams says nothing about its fit and stays.
+    """
     kept = language_id.identify_language(
         docs.withColumnsRenamed({c: f"_in_{c}" for c in docs.columns}), language_id.fit_languages(docs), text="_in_text")
-    return kept.where(f"lang_pred <> '{language_id.UNKNOWN}' AND score >= {LEAST_LANGUAGE_SCORE}").select(
+    return kept.where(f"lang_pred <> '{language_id.UNKNOWN}' AND (score >= {LEAST_LANGUAGE_SCORE} OR n_grams = 0)").select(
         *[kept[f"_in_{c}"].alias(c) for c in docs.columns])
 
 

@@ -126,27 +126,28 @@ def _predict(column: pa.Array, model: LanguageFilter) -> dict[str, pa.Array]:
     best = np.where(total > 0, real.argmax(axis=1), model.usual)
     score = np.where(total > 0, real.max(axis=1) / np.maximum(grams[:, 0], 1), 0.0)
     return {"lang_pred": pa.array([model.languages[k] for k in best], pa.string()),
-            "score": pa.array(np.clip(score, 0, 1))}
+            "score": pa.array(np.clip(score, 0, 1)), "n_grams": pa.array(grams[:, 0], pa.int64())}
 
 
 def identify_language(
     documents: DataFrame, model: LanguageFilter, text: str = "text", keep: list[str] | None = None
 ) -> DataFrame:
-    """``documents`` with lang_pred and score, the share of the text's n-grams that its language has.
+    """``documents`` with lang_pred, n_grams and score, the share of the text's n-grams that its language has.
 
     A null text or one without any letter is ``und`` with score 0, and so is
     every text if the model knows no language.  A text with letters but no
     known n-gram gets the most frequent language with score 0.  ``keep`` names
     the input columns to return; those named like new ones are replaced.
     """
-    keep = [c for c in (documents.columns if keep is None else keep) if c.lower() not in ("lang_pred", "score")]
+    keep = [c for c in (documents.columns if keep is None else keep) if c.lower() not in ("lang_pred", "score", "n_grams")]
     if not model.languages:
-        return documents.select(*[f"`{c}`" for c in keep], F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
+        return documents.select(*[f"`{c}`" for c in keep], F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"),
+                                F.lit(0).cast("long").alias("n_grams"))
     shared = documents.sparkSession.sparkContext.broadcast(vars(model))
     letters = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
     out = append_columns(documents.withColumn("_letters", letters),
                          lambda part: _predict(part.column(text), LanguageFilter(**shared.value)),
-                         "lang_pred string, score double", text, [*keep, "_letters"])
+                         "lang_pred string, score double, n_grams long", text, [*keep, "_letters"])
     return out.withColumns({
         "lang_pred": F.when(F.col("_letters"), F.col("lang_pred")).otherwise(UNKNOWN),
         "score": F.when(F.col("_letters"), F.col("score")).otherwise(0.0)}).drop("_letters")
