@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from panelcast.llm.columns import append_columns
 from panelcast.llm.components import connected_components
-from panelcast.llm.exact_dedup import one_row_each
+from panelcast.llm.exact_dedup import one_row_each, plain_ids, without_ids
 from panelcast.llm.words import lower_ascii, mix, spaced_words, split_words, text_buffer, windows
 from panelcast.session import cut_lineage
 
@@ -103,20 +103,35 @@ def near_duplicates(
     most; closer pairs are missed far more seldom.
 
     Null texts and texts without words have an empty set and are linked with
-    nothing.  Rows that repeat an id are returned as often as they come.  A row
-    with a null id can join a component but gives it no name; where it is
-    alone its component is null, and it is kept.
+    nothing.  Where ids repeat or are null, rows are told apart by id and text:
+    each is compared and returned, rows with the component's id and text are all
+    kept, and a component of null ids only has a null name.
     """
+    rows = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    options = dict(words=words, similarity=similarity, width=width, missed=missed)
+    if plain_ids(rows.select("doc_id")):
+        return _near_duplicates(rows, **options)
+    found = _near_duplicates(rows.withColumn("doc_id", _row_key("doc_id", "text")), **options)
+    return found.select(F.col("doc_id.id").alias("doc_id"), "n_shingles", F.col("component_id.id").alias("component_id"), "kept")
+
+
+def _row_key(doc_id: str, text: str) -> Column:
+    """Tells rows apart whose ids repeat or are null; rows with an id come first."""
+    return F.struct(F.col(doc_id).isNull().alias("no_id"), F.col(doc_id).alias("id"),
+                    F.xxhash64(F.coalesce(F.col(text), F.lit(""))).alias("text"))
+
+
+def _near_duplicates(documents: DataFrame, words: int, similarity: int, width: int, missed: float) -> DataFrame:
+    """:func:`near_duplicates` of ``doc_id`` and ``text``, where a text has one id and no id is null."""
     sides = math.ceil(math.log(missed / 2) / math.log(1 - (similarity / 100) ** width))
     signed = cut_lineage(append_columns(
-        documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")),
-        lambda part: _signature(part, "text", words, sides, width),
+        documents, lambda part: _signature(part, "text", words, sides, width),
         "n_shingles long, print_a long, print_b long, groups array<long>", keep=["doc_id"]))
     same = ["print_a", "print_b", "n_shingles"]
-    classes = signed.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("class_id"))
-    members = signed.select("doc_id", *same).join(classes, same, "left")
-    chosen = signed.where("n_shingles > 0").join(classes.select("class_id"), F.col("doc_id") == F.col("class_id")).select(
-        "class_id", F.col("n_shingles").alias("size"), "groups")
+    classes = cut_lineage(signed.where("n_shingles > 0").groupBy(*same).agg(
+        F.min("doc_id").alias("class_id"), F.first("groups").alias("groups")))
+    members = signed.select("doc_id", *same).join(classes.drop("groups"), same, "left")
+    chosen = classes.select("class_id", F.col("n_shingles").alias("size"), "groups")
 
     # Groups that at least two classes share; a class goes on only with some on either side.
     grouped = chosen.select("class_id", "size", F.posexplode("groups").alias("place", "value"))
@@ -136,7 +151,7 @@ def near_duplicates(
 
     wanted = buckets.select("class_id").distinct().withColumnRenamed("class_id", "_wanted")
     sets = cut_lineage(append_columns(
-        documents.select(F.col(doc_id).alias("class_id"), F.col(text).alias("text"))
+        documents.select(F.col("doc_id").alias("class_id"), "text")
         .join(wanted, F.col("class_id") == F.col("_wanted"), "left_semi").dropDuplicates(["class_id"]),
         lambda part: {"shingles": _lists(*_shingles(part.column("text"), words))}, "shingles array<long>", keep=["class_id"]))
     crowd = buckets.where("crowded").select("class_id").distinct()
@@ -176,7 +191,9 @@ def near_duplicates(
     parts = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
     largest = parts.groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("top"), F.count("*").alias("parts")).where(
         "parts > 1").select("bucket", F.col("top.component").alias("top"))
-    mixed = cut_lineage(placed.join(largest, "bucket").join(chosen.drop("size"), "class_id"))
+    # Half of each value is enough to tell where two documents meet first.
+    mixed = cut_lineage(placed.join(largest, "bucket").join(
+        chosen.select("class_id", F.transform("groups", lambda g: g.bitwiseAND(0x7FFFFFFF).cast("int")).alias("groups")), "class_id"))
     near = (100 - similarity) / 100 + 1e-9
     other = mixed.select("bucket", F.col("class_id").alias("b"), F.col("component").alias("_part"),
                          F.col("distance").alias("_far"), F.col("size").alias("_size"), F.col("own").alias("_own"),
@@ -207,9 +224,9 @@ def drop_near_duplicates(documents: DataFrame, text: str = "text", doc_id: str =
 
     Where ids repeat or are null, rows are told apart by id and text.
     """
-    key = F.col(doc_id)
-    if not documents.groupBy(key.alias("id")).count().where("count > 1 OR id IS NULL").isEmpty():
-        key = F.struct(key.isNull().alias("no_id"), key.alias("id"), F.xxhash64(F.coalesce(F.col(text), F.lit(""))).alias("text"))
-    keyed = documents.select(key.alias("doc_id"), F.col(text).alias("text"))
-    kept = near_duplicates(keyed, **options).where("kept").select("doc_id")
-    return one_row_each(documents, key, kept)
+    if plain_ids(documents.select(doc_id)):
+        dropped = near_duplicates(documents, text, doc_id, **options).where("NOT kept").select("doc_id")
+        return without_ids(documents, doc_id, dropped)
+    key = _row_key(doc_id, text)
+    kept = near_duplicates(documents.select(key.alias("doc_id"), F.col(text).alias("text")), **options)
+    return one_row_each(documents, key, kept.where("kept").select("doc_id").distinct())
