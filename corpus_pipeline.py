@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.llm import decontaminate, exact_dedup, language_id, mixing, near_dedup
-from panelcast.session import scratch_path
+from panelcast.session import remove_written, scratch_path, temporary_cuts
 
 LEAST_LANGUAGE_SCORE = 0.3
 
@@ -60,10 +60,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The training mix made from the folder's documents."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    """The training mix made from the folder's documents; only the last stage's result stays on disk."""
+    docs, written = spark.read.parquet(f"{sf_dir}/documents.parquet"), None
     for name, stage in STAGES:
         path = scratch_path(spark, name.replace(" ", "-"))
-        stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+        with temporary_cuts(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        if written:
+            remove_written(spark, written)
+        docs, written = spark.read.parquet(path), path
     return docs
