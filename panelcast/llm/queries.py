@@ -8,10 +8,14 @@ so that the rest can show how well they do.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm import decontaminate, exact_dedup, language_id, license_scan, mixing, near_dedup, quality, repeats
+from panelcast.llm import (
+    clustering, decontaminate, exact_dedup, language_id, license_scan, mixing, near_dedup, personal_data, quality, repeats, search,
+)
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -72,3 +76,28 @@ def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def scan_licenses(spark: SparkSession, root: str) -> DataFrame:
     """License notices in documents, one row per document and license."""
     return license_scan.find_licenses(table(spark, root, "documents"), license_scan.notices(spark))
+
+
+def cluster_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Cluster and distance of every embedding, with the spread of its cluster and of all."""
+    found, centroids = clustering.cluster_vectors(table(spark, root, "embeddings"))
+    spread = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    total = spread.agg(F.sum("cluster_inertia").alias("inertia"))
+    digests = spark.createDataFrame(
+        [(i, hashlib.sha256(",".join(map(str, c)).encode()).hexdigest()) for i, c in enumerate(centroids)],
+        "cluster int, centroid_sha256 string")
+    # A row for each centroid.
+    clusters = F.broadcast(spread.join(digests, "cluster").crossJoin(total))
+    return found.join(clusters, "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def find_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document: what patterns find, and what a tagger adds."""
+    tagger = personal_data.fit_tagger(personal_data.marked_sentences())
+    return personal_data.find_personal_data(table(spark, root, "documents").select("doc_id", "text"), tagger, keep=["doc_id"])
+
+
+def search_benchmark_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that rank highest for the words of each benchmark item."""
+    return search.rank_documents(table(spark, root, "documents"), table(spark, root, "benchmark")).select(
+        "item_id", "rank", "doc_id", "score")
