@@ -82,12 +82,12 @@ def cluster_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """Cluster and distance of every embedding, with the spread of its cluster and of all."""
     found, centroids = clustering.cluster_vectors(table(spark, root, "embeddings"))
     spread = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
-    total = spread.agg(F.sum("cluster_inertia").alias("inertia"))
+    total = spread.agg(F.sum("cluster_inertia")).scalar()
     digests = spark.createDataFrame(
         [(i, hashlib.sha256(",".join(map(str, c)).encode()).hexdigest()) for i, c in enumerate(centroids)],
         "cluster int, centroid_sha256 string")
     # A row for each centroid.
-    clusters = F.broadcast(spread.join(digests, "cluster").crossJoin(total))
+    clusters = F.broadcast(spread.join(digests, "cluster").withColumn("inertia", total))
     return found.join(clusters, "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
 
 
