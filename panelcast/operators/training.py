@@ -3,9 +3,7 @@
 Selection follows the enrolment workflow: per target, hold out whole
 municipalities, tune each candidate with grouped folds on the rest, admit
 plain least squares only if its diagnostics pass, score candidates by grouped
-cross-validation over all rows, and save the winner with its metadata.  Tree
-candidates are tuned on a bounded sample of the rows (see
-:mod:`panelcast.operators.trees`), linear ones on all rows.
+cross-validation over all rows, and save the winner with its metadata.
 """
 
 from __future__ import annotations

@@ -1,13 +1,16 @@
-"""Regression-tree ensembles: many fits side by side, one Spark task each.
-
-Tuning and validation need hundreds of forests and boosted models on the same
-rows.  Growing each of them with distributed jobs costs thousands of tiny jobs,
-so here the fits are what Spark distributes: a bounded sample of the training
-rows is broadcast and every task grows whole models on it.
-
-The bound is ``max_rows``.  Up to it a model sees every training row; beyond it,
-the rows with the smallest content hashes, so that the sample (and the model)
-does not depend on how the rows are partitioned.  Scoring always covers all rows.
+"""Regression-tree ensembles: many fits side by side over sums that Spark has made of all rows.
+
+A least-squares tree sees of its training rows only how many have the same
+feature values, and the sum of their targets.  So Spark first adds up all rows
+with equal features and folds into one *cell*; copies of a municipality's
+features in every year, for one, meet in a few cells.  No row is left out, and
+none goes through the driver.  The cells are broadcast, and every task grows
+whole models on them, as tuning and validation need hundreds of models at once.
+
+Where features have so many values that there would be more than ``MAX_CELLS``
+cells, they are cut at quantiles first, coarser and coarser until the cells fit.
+A cell then stands for similar rows, at the mean of their features; still every
+row counts.  Predictions and scores of finished models are made row by row.
 """
 
 from __future__ import annotations
@@ -21,7 +24,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_TRAINING_ROWS = 50_000
+from panelcast.session import cut_lineage
+
+MAX_CELLS = 100_000
+QUANTILES = 64  # most parts that a feature is cut into
 
 # Rows that a scoring step sends through all trees at once.
 SCORING_BLOCK = 2_000
@@ -153,33 +159,39 @@ def _candidates(max_features, n_features: int) -> int:
     return n_features if max_features is None else max(1, int(float(max_features) * n_features))
 
 
-def grow_ensemble(x: np.ndarray, y: np.ndarray, family: str, params: dict) -> TreeEnsemble:
-    """A random forest or a boosted model on the rows ``x`` and targets ``y``."""
+def grow_ensemble(x: np.ndarray, n: np.ndarray, total: np.ndarray, family: str, params: dict) -> TreeEnsemble:
+    """A random forest or a boosted model on cells: features ``x``, ``n`` rows each and the ``total`` of their targets.
+
+    A forest draws as many rows as there are, with replacement; a drawn row
+    brings its cell's mean target.  Boosting takes each row with the chance ``subsample``.
+    """
     if family not in ("random_forest", "gradient_boosting"):
         raise ValueError(f"not a tree family: {family}")
-    if not len(y):
+    if not n.sum():
         raise ValueError("no training rows")
     rng = np.random.default_rng(int(params.get("seed", 42)))
     distinct, place = np.unique(x, axis=0, return_inverse=True)
+    rows = np.bincount(place, weights=n, minlength=len(distinct)).astype(np.int64)
     by_feature = np.ascontiguousarray(distinct.T)
     order = np.argsort(by_feature, axis=1, kind="stable")
-    n, n_trees = len(y), int(params["n_estimators"])
+    n_trees, share = int(params["n_estimators"]), float(params.get("subsample", 1.0))
     grow = dict(max_depth=params.get("max_depth"), min_leaf=int(params.get("min_samples_leaf", 1)),
                 n_candidates=_candidates(params.get("max_features"), x.shape[1]), rng=rng)
-    base, trees, rest = float(y.mean()), [], y - y.mean()
+    base, trees = float(total.sum() / n.sum()), []
+    rest = np.bincount(place, weights=total, minlength=len(distinct)) / rows - base
     for _ in range(n_trees):
         if family == "random_forest":
-            drawn, rate = rng.integers(0, n, n), 1.0 / n_trees
+            drawn, rate = rng.multinomial(rows.sum(), rows / rows.sum()), 1.0 / n_trees
         else:
-            drawn, rate = rng.permutation(n)[:max(1, int(float(params.get("subsample", 1.0)) * n))], float(params["learning_rate"])
-        counts = np.bincount(place[drawn], minlength=len(distinct)).astype(float)
-        sums = np.bincount(place[drawn], weights=rest[drawn], minlength=len(distinct))
+            drawn, rate = rows if share >= 1 else rng.binomial(rows, share), float(params["learning_rate"])
+            drawn = drawn if drawn.any() else rows
+        counts = drawn.astype(float)
         drawn_order = order[counts[order] > 0].reshape(len(order), -1)
-        feature, threshold, left, value, cover = grow_tree(by_feature, drawn_order, counts, sums, **grow)
+        feature, threshold, left, value, cover = grow_tree(by_feature, drawn_order, counts, counts * rest, **grow)
         tree = TreeEnsemble(0.0, np.array([0]), feature, threshold, left, rate * value, cover)
         trees.append(tree)
         if family == "gradient_boosting":
-            rest = rest - tree.leaf_values(distinct)[place, 0]
+            rest = rest - tree.leaf_values(distinct)[:, 0]
     sizes = [len(t.left) for t in trees]
     roots = np.cumsum(sizes) - sizes
     left = np.concatenate([np.where(t.left >= 0, t.left + r, -1) for t, r in zip(trees, roots)])
@@ -187,49 +199,109 @@ def grow_ensemble(x: np.ndarray, y: np.ndarray, family: str, params: dict) -> Tr
     return TreeEnsemble(base, roots, left=left, **joined)
 
 
-def training_sample(rows: DataFrame, columns: Sequence[str], max_rows: int = MAX_TRAINING_ROWS) -> pd.DataFrame:
-    """At most ``max_rows`` rows of ``columns``, those with the smallest content hashes, in a fixed order."""
-    columns = list(dict.fromkeys(columns))
-    return rows.select(*columns).orderBy(F.xxhash64(*columns), *columns).limit(max_rows).toPandas()
+def _quantile_parts(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """``rows`` with ``_part<i>``, the number of the quantile part that each feature's value lies in (null stays null)."""
+    shares = [i / QUANTILES for i in range(1, QUANTILES)]
+    edges = rows.agg(*[F.percentile_approx(F.col(c).cast("double"), shares).alias(f"e{i}") for i, c in enumerate(features)]).first()
+
+    def part(i: int, c: str) -> Column:
+        cuts = F.array(*map(F.lit, sorted(set(edges[i] or []))))
+        return F.when(F.col(c).isNotNull(), F.size(F.filter(cuts, lambda e: e < F.col(c).cast("double"))))
+
+    return rows.withColumns({f"_part{i}": part(i, c) for i, c in enumerate(features)})
+
+
+def training_cells(rows: DataFrame, features: Sequence[str], targets: Sequence[str], marks: Sequence[str],
+                   max_cells: int = MAX_CELLS) -> pd.DataFrame:
+    """At most ``max_cells`` sums over all rows: of each target its number, sum and sum of squares.
+
+    Rows of a cell agree in ``marks`` (folds, holdouts) and, as far as the bound
+    allows, in ``features``.
+    """
+    features, targets, marks = (list(dict.fromkeys(c)) for c in (features, targets, marks))
+    sums = [f(F.col(t).cast("double")).alias(f"{t}:{name}") for t in targets
+            for name, f in (("n", F.count), ("sum", F.sum), ("squares", lambda y: F.sum(y * y)))]
+
+    def fitting(cells: DataFrame) -> pd.DataFrame | None:
+        found = cells.limit(max_cells + 1).toPandas()
+        return found if len(found) <= max_cells else None
+
+    cells, parts = fitting(rows.groupBy(*features, *marks).agg(*sums)), QUANTILES
+    if cells is None:
+        cut = cut_lineage(_quantile_parts(rows, features))
+        means = [F.avg(F.col(c).cast("double")).alias(c) for c in features]
+        named = [*features, *marks, *[f"`{t}:{name}`" for t in targets for name in ("n", "sum", "squares")]]
+        while cells is None and parts > 1:
+            keys = [F.floor(F.col(f"_part{i}") * parts / QUANTILES).alias(f"_key{i}") for i in range(len(features))]
+            cells = fitting(cut.groupBy(*keys, *marks).agg(*means, *sums).select(*named))
+            parts //= 4
+        if cells is None:
+            # Halves of as many features as surely fit; the others enter with their means only.
+            kinds = cut.select(*marks).distinct().count() if marks else 1
+            halves = [(F.col(f"_part{i}") >= QUANTILES // 2).alias(f"_key{i}") for i in range(len(features))]
+            keys = halves[:int(np.log2(max(1, max_cells / kinds)))]
+            cells = cut.dropna(subset=features).groupBy(*keys, *marks).agg(*means, *sums).select(*named).toPandas()
+    return cells.sort_values([*features, *marks], ignore_index=True)
 
 
-def _run_fits(rows: DataFrame, fits: Sequence[TreeFit], result, kind: str, max_rows: int) -> list:
-    """``result(model, held-out x, held-out y)`` of every fit; each fit is a task of its own."""
-    columns = [c for f in fits for c in (*f.features, f.target, *([f.held[0]] if f.held else []))]
+@dataclass
+class Cells:
+    """What a fit uses of the training cells."""
+
+    x: np.ndarray
+    n: np.ndarray
+    total: np.ndarray
+    squares: np.ndarray
+
+    def where(self, chosen: np.ndarray) -> "Cells":
+        return Cells(self.x[chosen], self.n[chosen], self.total[chosen], self.squares[chosen])
+
+    def r_squared(self, predicted: np.ndarray) -> float:
+        """1 - SSE/SST over the rows of all cells; without any spread, 1 for a perfect fit and else 0."""
+        sse = float((self.squares - 2 * predicted * self.total + self.n * predicted ** 2).sum())
+        sst = float(self.squares.sum() - self.total.sum() ** 2 / self.n.sum())
+        noise = 1e-12 * float(self.squares.sum())
+        return 1 - max(sse, 0.0) / sst if sst > noise else float(sse <= noise)
+
+
+def _cells_of(cells: pd.DataFrame, fit: TreeFit) -> tuple[Cells, np.ndarray]:
+    """The cells with all features and the target of ``fit``, and which of them it leaves out of the training."""
+    own = cells.dropna(subset=list(fit.features))
+    own = own[own[f"{fit.target}:n"] > 0]
+    held = (own[fit.held[0]] == fit.held[1]).to_numpy(bool) if fit.held else np.zeros(len(own), dtype=bool)
+    numbers = [own[f"{fit.target}:{name}"].to_numpy(float) for name in ("n", "sum", "squares")]
+    return Cells(own[list(fit.features)].to_numpy(float), *numbers), held
+
+
+def _run_fits(rows: DataFrame, fits: Sequence[TreeFit], result, kind: str) -> list:
+    """``result(model, held-out cells)`` of every fit; each fit is a task of its own."""
+    cells = training_cells(rows, [c for f in fits for c in f.features], [f.target for f in fits], [f.held[0] for f in fits if f.held])
     spark = rows.sparkSession
-    shared = spark.sparkContext.broadcast((training_sample(rows, columns, max_rows), list(fits)))
+    shared = spark.sparkContext.broadcast((cells, list(fits)))
 
     def work(batches):
-        sample, todo = shared.value
+        sums, todo = shared.value
         for batch in batches:
             for i in batch["id"]:
-                fit = todo[i]
-                own = sample.dropna(subset=[*fit.features, fit.target])
-                x, y = own[list(fit.features)].to_numpy(float), own[fit.target].to_numpy(float)
-                held = (own[fit.held[0]] == fit.held[1]).to_numpy(bool) if fit.held else np.zeros(len(y), dtype=bool)
-                model = grow_ensemble(x[~held], y[~held], fit.family, fit.params)
-                yield pd.DataFrame({"id": [i], "result": [result(model, x[held], y[held])]})
+                own, held = _cells_of(sums, todo[i])
+                train = own.where(~held)
+                model = grow_ensemble(train.x, train.n, train.total, todo[i].family, todo[i].params)
+                yield pd.DataFrame({"id": [i], "result": [result(model, own.where(held))]})
 
     found = spark.range(0, len(fits), 1, len(fits)).mapInPandas(work, f"id bigint, result {kind}").collect()
     shared.unpersist()
     return [r["result"] for r in sorted(found, key=lambda r: r["id"])]
 
 
-def fit_trees(rows: DataFrame, fits: Sequence[TreeFit], max_rows: int = MAX_TRAINING_ROWS) -> list[TreeEnsemble]:
+def fit_trees(rows: DataFrame, fits: Sequence[TreeFit]) -> list[TreeEnsemble]:
     """The fitted models, in the order of ``fits``."""
-    found = _run_fits(rows, fits, lambda model, x, y: pickle.dumps(vars(model)), "binary", max_rows)
+    found = _run_fits(rows, fits, lambda model, held: pickle.dumps(vars(model)), "binary")
     return [TreeEnsemble(**pickle.loads(arrays)) for arrays in found]
 
 
-def r_squared(y: np.ndarray, predicted: np.ndarray) -> float:
-    """1 - SSE/SST; without any spread of ``y``, 1 for a perfect fit and else 0."""
-    sse, sst = float(((y - predicted) ** 2).sum()), float(((y - y.mean()) ** 2).sum())
-    return 1 - sse / sst if sst > 0 else float(sse <= 1e-12)
-
-
-def tuning_scores(rows: DataFrame, fits: Sequence[TreeFit], max_rows: int = MAX_TRAINING_ROWS) -> list[float]:
-    """R^2 of every fit on the sample's held-out rows; the models themselves stay in their tasks."""
-    return _run_fits(rows, fits, lambda model, x, y: r_squared(y, model.predict(x)), "double", max_rows)
+def tuning_scores(rows: DataFrame, fits: Sequence[TreeFit]) -> list[float]:
+    """R^2 of every fit over the rows it left out; the models themselves stay in their tasks."""
+    return _run_fits(rows, fits, lambda model, held: held.r_squared(model.predict(held.x)), "double")
 
 
 def predictions(rows: DataFrame, fits: Sequence[TreeFit], models: Sequence[TreeEnsemble]) -> Column:
@@ -273,6 +345,6 @@ def score_models(rows: DataFrame, fits: Sequence[TreeFit], models: Sequence[Tree
             for i in range(len(fits))]
 
 
-def held_out_scores(rows: DataFrame, fits: Sequence[TreeFit], max_rows: int = MAX_TRAINING_ROWS) -> list[dict]:
+def held_out_scores(rows: DataFrame, fits: Sequence[TreeFit]) -> list[dict]:
     """Fit everything in ``fits`` and score it over all rows."""
-    return score_models(rows, fits, fit_trees(rows, fits, max_rows))
+    return score_models(rows, fits, fit_trees(rows, fits))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.operators.linear import Moments, collect_moments, fit_from_moments, r2_from_sums, residual_ss
-from panelcast.operators.models import DEFAULT_PARAMS, fit_tree_models, run_parallel, tree_fit
+from panelcast.operators.models import DEFAULT_PARAMS, fit_model, fit_tree_models, run_parallel, tree_fit
 from panelcast.operators.ranking import global_rank
 from panelcast.operators.trees import held_out_scores
 
@@ -151,7 +151,10 @@ def expanding_backtest(
 
     starts = [n - (k - i) * t for i in range(k)]
     marked = ranked.withColumns({f"_from{i}": F.col("_pos") > lo for i, lo in enumerate(starts)})
-    models = fit_tree_models(marked, [tree_fit(family, params, features, target, (f"_from{i}", True)) for i in range(k)])
+    if family in LINEAR:
+        models = run_parallel([lambda i=i: fit_model(marked.filter(~F.col(f"_from{i}")), features, target, family, params) for i in range(k)])
+    else:
+        models = fit_tree_models(marked, [tree_fit(family, params, features, target, (f"_from{i}", True)) for i in range(k)])
 
     def one(i):
         def run():

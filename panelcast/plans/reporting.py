@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from panelcast.operators import features as feat
 from panelcast.operators import profile, reports, splits
 from panelcast.plans.enrolment import (
+    ENGINEERED_FEATURES,
     ENTITY,
     INTERACTION_FEATURES,
     PERIOD,
@@ -273,8 +274,8 @@ def row_holdout(spark: SparkSession, root: str, test_size: float = 0.2, seed: in
 
 
 def group_kfold(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
-    """Balanced municipality folds (largest first into the lightest fold)."""
-    return splits.group_kfold(_model_rows(spark, root), ENTITY, k)
+    """Balanced municipality folds (largest first into the lightest fold) of the rows that models are fitted on."""
+    return splits.group_kfold(_model_rows(spark, root).dropna(subset=ENGINEERED_FEATURES), ENTITY, k)
 
 
 def row_kfold(spark: SparkSession, root: str, k: int = 5, seed: int = 42) -> DataFrame:

@@ -62,7 +62,7 @@ def test_permits_of_the_year_before_explain_the_change(spark):
 def test_one_split_equals_brute_force():
     rng = np.random.default_rng(5)
     x, y = rng.integers(0, 6, (60, 3)).astype(float), rng.normal(size=60)
-    model = trees.grow_ensemble(x, y, "gradient_boosting", {"n_estimators": 1, "max_depth": 1, "learning_rate": 1.0, "min_samples_leaf": 4})
+    model = trees.grow_ensemble(x, np.ones(60), y, "gradient_boosting", {"n_estimators": 1, "max_depth": 1, "learning_rate": 1.0, "min_samples_leaf": 4})
     errors = [((y[m] - y[m].mean()) ** 2).sum() + ((y[~m] - y[~m].mean()) ** 2).sum()
               for j in range(3) for cut in range(5) for m in [x[:, j] <= cut] if 4 <= m.sum() <= 56]
     assert ((y - model.predict(x)) ** 2).sum() == pytest.approx(min(errors))
@@ -76,3 +76,28 @@ def test_trees_do_not_depend_on_partitions(spark):
     fit = trees.TreeFit("gradient_boosting", params, ("a", "b"), "y")
     one, many = (trees.fit_trees(df.repartition(n), [fit])[0] for n in (1, 13))
     assert all(np.array_equal(v, vars(many)[k]) for k, v in vars(one).items())
+
+
+def test_cells_train_like_the_rows_they_add_up(spark):
+    rng = np.random.default_rng(8)
+    x, fold = rng.integers(0, 4, (500, 2)).astype(float), rng.integers(0, 3, 500)
+    y = x[:, 0] * 3 + x[:, 1] + rng.integers(0, 5, 500)
+    df = spark.createDataFrame([(*map(float, a), int(f), float(t)) for a, f, t in zip(x, fold, y)], "a double, b double, fold int, y double")
+    params = {"n_estimators": 12, "max_depth": 3, "learning_rate": 0.3, "min_samples_leaf": 9}
+    fit = trees.TreeFit("gradient_boosting", params, ("a", "b"), "y", ("fold", 1))
+    plain = trees.grow_ensemble(x[fold != 1], np.ones((fold != 1).sum()), y[fold != 1], "gradient_boosting", params)
+    assert trees.fit_trees(df, [fit])[0].predict(x) == pytest.approx(plain.predict(x))
+    held, found = y[fold == 1], plain.predict(x[fold == 1])
+    assert trees.tuning_scores(df, [fit])[0] == pytest.approx(1 - ((held - found) ** 2).sum() / ((held - held.mean()) ** 2).sum())
+
+
+@pytest.mark.parametrize("bound", [4000, 300, 40, 9])
+def test_no_row_is_lost_where_cells_are_bounded(spark, bound):
+    rng = np.random.default_rng(9)
+    rows = [(float(a), float(b), float(c), int(f), float(round(10 * a))) for (a, b, c), f in zip(rng.normal(size=(3000, 3)), rng.integers(0, 2, 3000))]
+    df = spark.createDataFrame(rows, "a double, b double, c double, fold int, y double")
+    cells = trees.training_cells(df, ["a", "b", "c"], ["y"], ["fold"], bound)
+    assert len(cells) <= bound
+    assert (cells["y:n"].sum(), cells["y:sum"].sum()) == (3000, sum(r[4] for r in rows))
+    assert cells.groupby("fold")["y:n"].sum().to_dict() == {f: sum(r[3] == f for r in rows) for f in (0, 1)}
+    assert (cells["a"] * cells["y:n"]).sum() == pytest.approx(sum(r[0] for r in rows))
