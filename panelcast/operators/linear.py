@@ -1,10 +1,11 @@
 """Least-squares and ridge regression from distributed moment sums.
 
-One aggregate pass computes, per group (e.g. per fold), the row count, the
-column means and the centred cross-product (scatter) matrix with Spark's
-numerically stable covariance aggregates.  Only these p x p summaries reach
-the driver, however many rows there are; groups are merged exactly with the
-parallel-axis rule, so every cross-validation fold is solved from one pass.
+A first pass finds the mean of every column.  A second one adds up, per group
+(e.g. per fold), the rows' distances from these means and their products, which
+gives the count, the means and the centred cross-product (scatter) matrix
+without losing digits.  Only these p x p summaries reach the driver, however
+many rows there are; groups are merged exactly with the parallel-axis rule, so
+every cross-validation fold is solved from one pass.
 Predictions are plain column expressions and stay in generated code.
 """
 
@@ -17,6 +18,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.session import cut_lineage
+
 
 @dataclass
 class Moments:
@@ -40,26 +43,26 @@ class Moments:
 def collect_moments(df: DataFrame, cols: Sequence[str], group: str | None = None) -> dict:
     """Moments of ``cols`` over rows where all of them are non-null, per ``group`` value."""
     k = len(cols)
-    complete = df.dropna(subset=list(cols))
-    exprs = [F.count(F.lit(1)).alias("_n")]
-    exprs += [F.avg(F.col(c).cast("double")).alias(f"_m{i}") for i, c in enumerate(cols)]
-    for i in range(k):
-        for j in range(i, k):
-            exprs.append(
-                F.covar_pop(F.col(cols[i]).cast("double"), F.col(cols[j]).cast("double")).alias(f"_c{i}_{j}")
-            )
-    grouped = complete.groupBy(group).agg(*exprs) if group else complete.agg(*exprs)
+    wanted = {f"_x{i}": F.col(f"`{c}`").cast("double") for i, c in enumerate(cols)}
+    group_by = {"_group": F.col(group)} if group else {}
+    complete = cut_lineage(df.select(*[x.alias(name) for name, x in {**wanted, **group_by}.items()]).dropna(subset=list(wanted)))
+    centre = [m or 0.0 for m in complete.agg(*[F.avg(x) for x in wanted]).first()]
+    apart = complete.select(*[(F.col(x) - F.lit(m)).alias(x) for x, m in zip(wanted, centre)], *group_by)
+    pairs = [(i, j) for i in range(k) for j in range(i, k)]
+    sums = [F.count("*").alias("n"), *[F.sum(x) for x in wanted], *[F.sum(F.col(f"_x{i}") * F.col(f"_x{j}")) for i, j in pairs]]
     out = {}
-    for row in grouped.collect():
-        n = float(row["_n"])
+    for row in apart.groupBy(*group_by).agg(*sums).collect():
+        values = list(row)
+        key = values.pop(0) if group else None
+        n = float(values[0])
         if n == 0:
             continue
-        mean = np.array([row[f"_m{i}"] for i in range(k)], dtype=float)
+        shift = np.array(values[1:k + 1], dtype=float) / n
         scatter = np.zeros((k, k))
-        for i in range(k):
-            for j in range(i, k):
-                scatter[i, j] = scatter[j, i] = n * (row[f"_c{i}_{j}"] or 0.0)
-        out[row[group] if group else None] = Moments(n, mean, scatter)
+        for (i, j), total in zip(pairs, values[k + 1:]):
+            scatter[i, j] = scatter[j, i] = total - n * shift[i] * shift[j]
+        np.fill_diagonal(scatter, np.maximum(np.diag(scatter), 0.0))
+        out[key] = Moments(n, shift + centre, scatter)
     return out
 
 

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelcast.functions.columns import py_round, safe_corr
-from panelcast.operators.ranking import global_rank
-from panelcast.session import DIMENSION_ROW_LIMIT, bounded_broadcast
+from panelcast.operators.ranking import global_rank, group_quantiles
+from panelcast.session import DIMENSION_ROW_LIMIT, bounded_broadcast, cut_lineage
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
@@ -155,29 +155,27 @@ def constraint_violations(tables: dict[str, DataFrame], parent: str = "municipal
     return out
 
 
+def _values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The numbers of ``columns`` in long form: column_name and value; NaN counts as null."""
+    cells = [F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("double").alias("value")) for c in columns]
+    return df.select(F.explode(F.array(*cells)).alias("v")).select("v.column_name", F.nanvl("v.value", F.lit(None)).alias("value"))
+
+
 def describe_columns(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Count, mean, sample std, min, exact interpolated quartiles, max and CV per numeric column."""
+    """Count, mean, sample std, min, exact interpolated quartiles, max and CV per numeric column.
+
+    Quartiles come from ranks over all tasks, so no task holds a whole column.
+    """
     cols = list(columns) if columns is not None else numeric_columns(df)
-    aggs = []
-    for i, c in enumerate(cols):
-        x = F.col(f"`{c}`").cast("double")
-        x = F.when(~F.isnan(x), x)
-        aggs += [
-            F.count(x).alias(f"n{i}"), F.avg(x).alias(f"mean{i}"), F.stddev_samp(x).alias(f"std{i}"),
-            F.min(x).alias(f"min{i}"), F.max(x).alias(f"max{i}"),
-            F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"q{i}"),
-        ]
-    wide = df.agg(*aggs)
-    rows = F.array(*[
-        F.struct(
-            F.lit(c).alias("column_name"), F.col(f"n{i}").alias("n"), F.col(f"mean{i}").alias("mean"),
-            F.col(f"std{i}").alias("std"), F.col(f"min{i}").alias("min"),
-            F.col(f"q{i}")[0].alias("q25"), F.col(f"q{i}")[1].alias("q50"), F.col(f"q{i}")[2].alias("q75"),
-            F.col(f"max{i}").alias("max"),
-        )
-        for i, c in enumerate(cols)
-    ])
-    long = wide.select(F.explode(rows).alias("r")).select("r.*")
+    values = cut_lineage(_values(df, cols))
+    plain = values.groupBy("column_name").agg(
+        F.count("value").alias("n"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
+        F.min("value").alias("min"), F.max("value").alias("max"))
+    quartiles = group_quantiles(values, ["column_name"], "value", [0.25, 0.5, 0.75])
+    # A row for each column, also for those of an empty table.
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    long = names.join(F.broadcast(plain), "column_name", "left").join(F.broadcast(quartiles), "column_name", "left").select(
+        "column_name", F.coalesce("n", F.lit(0)).alias("n"), "mean", "std", "min", *[F.col("quantiles")[i].alias(q) for i, q in enumerate(("q25", "q50", "q75"))], "max")
     cv = F.when((F.col("mean") != 0) & F.col("std").isNotNull(), py_round(100.0 * F.col("std") / F.abs(F.col("mean")), 1))
     return long.withColumn("std", F.when(F.col("n") >= 2, F.col("std"))).withColumn("cv", cv)
 
@@ -235,22 +233,11 @@ def iqr_outliers(df: DataFrame, columns: Sequence[str] | None = None) -> DataFra
     """Values strictly outside the 1.5 x IQR fences, per numeric column, on complete rows."""
     complete = df.dropna()
     cols = list(columns) if columns is not None else numeric_columns(df)
-    fences = complete.agg(
-        *[F.percentile(F.col(c).cast("double"), F.array(F.lit(0.25), F.lit(0.75))).alias(f"q{i}") for i, c in enumerate(cols)]
-    )
-    fence_rows = fences.select(
-        F.explode(F.array(*[
-            F.struct(F.lit(c).alias("column_name"), F.col(f"q{i}")[0].alias("q1"), F.col(f"q{i}")[1].alias("q3"))
-            for i, c in enumerate(cols)
-        ])).alias("f")
-    ).select(
-        "f.column_name",
-        (F.col("f.q1") - 1.5 * (F.col("f.q3") - F.col("f.q1"))).alias("lower_fence"),
-        (F.col("f.q3") + 1.5 * (F.col("f.q3") - F.col("f.q1"))).alias("upper_fence"),
-    )
-    long = complete.select(
-        F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in cols])).alias("v")
-    ).select("v.*")
+    long = cut_lineage(_values(complete, cols))
+    quartiles = group_quantiles(long, ["column_name"], "value", [0.25, 0.75])
+    q1, q3 = F.col("quantiles")[0], F.col("quantiles")[1]
+    fence_rows = quartiles.select(
+        "column_name", (q1 - 1.5 * (q3 - q1)).alias("lower_fence"), (q3 + 1.5 * (q3 - q1)).alias("upper_fence"))
     flagged = long.join(F.broadcast(fence_rows), "column_name").filter(
         (F.col("value") < F.col("lower_fence")) | (F.col("value") > F.col("upper_fence"))
     )

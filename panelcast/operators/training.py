@@ -19,12 +19,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelcast.operators import diagnostics, splits
+from panelcast.operators.linear import collect_moments
 from panelcast.operators.models import (
     DEFAULT_PARAMS, FAMILIES, FittedModel, fit_model, fit_tree_models, run_parallel, tree_fit,
 )
 from panelcast.operators.trees import tuning_scores
 from panelcast.session import cut_lineage
-from panelcast.operators.validation import cv_scores, regression_metrics, summarize_cv
+from panelcast.operators.validation import cv_scores, linear_cv_scores, regression_metrics, summarize_cv
 
 # Search spaces of the tuned candidates (a depth of None means unlimited).
 PARAM_GRIDS = {
@@ -67,7 +68,8 @@ def random_search(
         return dict(DEFAULT_PARAMS[family]), float("nan"), []
     candidates = [dict(DEFAULT_PARAMS[family], **p) for p in sample_grid(grid, n_iter, seed)]
     if family in ("linear_regression", "ridge"):
-        results = [summarize_cv(cv_scores(rows, features, target, family, p, fold_col)) for p in candidates]
+        moments = collect_moments(rows, [*features, target], group=fold_col)
+        results = [summarize_cv(linear_cv_scores(moments, features, family, p)) for p in candidates]
     else:
         folds = [r[0] for r in rows.select(fold_col).distinct().orderBy(fold_col).collect()]
         data = rows.dropna(subset=list(features) + [target])

@@ -34,26 +34,28 @@ def cv_scores(
     features = list(features)
     data = rows.dropna(subset=features + [target])
     if family in LINEAR:
-        cols = features + [target]
-        per_fold = collect_moments(data, cols, group=fold_col)
-        t = len(features)
-        out = []
-        for f in sorted(per_fold):
-            train = Moments.merge([m for g, m in per_fold.items() if g != f])
-            model = fit_from_moments(train, features, t, _alpha(family, params))
-            test = per_fold[f]
-            out.append({
-                "fold": int(f),
-                "train_r2": r2_from_sums(residual_ss(train, model, t), train.scatter[t, t]),
-                "test_r2": r2_from_sums(residual_ss(test, model, t), test.scatter[t, t]),
-                "n_test": int(test.n),
-            })
-        return out
+        return linear_cv_scores(collect_moments(data, features + [target], group=fold_col), features, family, params)
     folds = [r[0] for r in data.select(fold_col).distinct().orderBy(fold_col).collect()]
     scores = held_out_scores(data, [tree_fit(family, params, features, target, (fold_col, f)) for f in folds])
     return [{"fold": int(f), **s} for f, s in zip(folds, scores)]
 
 
+def linear_cv_scores(per_fold: dict, features: Sequence[str], family: str, params: dict | None = None) -> list[dict]:
+    """:func:`cv_scores` of a linear family from the folds' moments of ``features`` and the target, in this order."""
+    t, out = len(features), []
+    for f in sorted(per_fold):
+        train = Moments.merge([m for g, m in per_fold.items() if g != f])
+        model = fit_from_moments(train, features, t, _alpha(family, params))
+        test = per_fold[f]
+        out.append({
+            "fold": int(f),
+            "train_r2": r2_from_sums(residual_ss(train, model, t), train.scatter[t, t]),
+            "test_r2": r2_from_sums(residual_ss(test, model, t), test.scatter[t, t]),
+            "n_test": int(test.n),
+        })
+    return out
+
+
 def summarize_cv(scores: list[dict]) -> dict:
     """Means, population std of test R^2 and the overfitting gap."""
     n = len(scores)
