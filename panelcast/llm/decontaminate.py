@@ -24,12 +24,17 @@ _FILTER_BITS = 22
 
 @dataclass
 class WindowSet:
-    """All item windows of one length, sorted by hash."""
+    """The distinct item windows of one length, sorted by hash.
+
+    ``parts`` has the hashes and ``words`` the bytes of a window's words, and
+    ``items`` the ids of all items that hold it.
+    """
 
     length: int
     hashes: np.ndarray
-    items: list[str]
-    words: list[list[bytes]]
+    parts: np.ndarray
+    words: list[tuple[bytes, ...]]
+    items: list[list[str]]
     seen: np.ndarray  # by the low bits of a hash, whether any window has them
 
     def lookup(self, hashes: np.ndarray) -> np.ndarray:
@@ -51,34 +56,47 @@ def window_sets(items: list[tuple[str, str]], n: int) -> list[WindowSet]:
     length = np.minimum(np.diff(words.bounds)[owner[first]], n)
     sets = []
     for size in np.unique(length):
-        rows = np.flatnonzero(length == size)
-        rows = rows[np.argsort(hashes[rows], kind="stable")]
+        rows, size = np.flatnonzero(length == size), int(size)
+        holders: dict[tuple, dict[str, None]] = {}
+        for r in rows:
+            spelled = tuple(data[words.starts[k]:words.ends[k]].tobytes() for k in range(first[r], first[r] + size))
+            holders.setdefault((int(hashes[r]), tuple(words.hashes[first[r]:first[r] + size].tolist()), spelled), {})[items[owner[first[r]]][0]] = None
+        known = sorted(holders)
         seen = np.zeros(1 << _FILTER_BITS, bool)
         seen[hashes[rows] & np.uint64(len(seen) - 1)] = True
-        sets.append(WindowSet(
-            int(size), hashes[rows], [items[owner[first[r]]][0] for r in rows],
-            [[data[words.starts[k]:words.ends[k]].tobytes() for k in range(first[r], first[r] + size)] for r in rows],
-            seen))
+        sets.append(WindowSet(size, np.array([k[0] for k in known], np.uint64), np.array([k[1] for k in known], np.uint64),
+                              [k[2] for k in known], [list(holders[k]) for k in known], seen))
     return sets
 
 
 def _hit_words(data: np.ndarray, words: Words, sets: list[WindowSet]) -> tuple[np.ndarray, list[set[str]]]:
-    """Whether each word is covered by an occurring window, and the item ids found in each document."""
-    owner = words.documents
+    """Whether each word is covered by an occurring window, and the item ids found in each document.
+
+    Hits are compared word hash by word hash, all at once, and the first hit of
+    each window in a document also byte by byte.
+    """
+    owner, n_documents = words.documents, len(words.bounds) - 1
     change = np.zeros(len(words.hashes) + 1, np.int64)
-    found: list[set[str]] = [set() for _ in words.bounds[1:]]
+    found: list[set[str]] = [set() for _ in range(n_documents)]
     for group in sets:
         n = group.length
         hashes, first = windows(words, n)
-        for k in group.lookup(hashes):
-            at, f = int(np.searchsorted(group.hashes, hashes[k])), first[k]
-            own = [data[s:e].tobytes() for s, e in zip(words.starts[f:f + n], words.ends[f:f + n])]
-            while at < len(group.hashes) and group.hashes[at] == hashes[k]:
-                if group.words[at] == own:
-                    found[owner[f]].add(group.items[at])
-                    change[f] += 1
-                    change[f + n] -= 1
-                at += 1
+        near = group.lookup(hashes)
+        low, high = (np.searchsorted(group.hashes, hashes[near], side) for side in ("left", "right"))
+        for step in range(int((high - low).max(initial=0))):  # more than one only where different windows share a hash
+            more = np.flatnonzero(low + step < high)
+            window, at = low[more] + step, first[near[more]]
+            same = (words.hashes[at[:, None] + np.arange(n)] == group.parts[window]).all(axis=1)
+            window, at = window[same], at[same]
+            pairs, example, which = np.unique(window * n_documents + owner[at], return_index=True, return_inverse=True)
+            real = np.zeros(len(pairs), bool)
+            for i, (pair, f) in enumerate(zip(pairs.tolist(), at[example])):
+                w, document = divmod(pair, n_documents)
+                real[i] = group.words[w] == tuple(data[s:e].tobytes() for s, e in zip(words.starts[f:f + n], words.ends[f:f + n]))
+                if real[i]:
+                    found[document].update(group.items[w])
+            np.add.at(change, at[real[which]], 1)
+            np.add.at(change, at[real[which]] + n, -1)
     return np.cumsum(change[:-1]) > 0, found
 
 

@@ -70,7 +70,7 @@ def find_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without strings of 400 bytes that occur twice."""
-    return repeats.remove_repeats(table(spark, root, "documents"), return_bytes=False)
+    return repeats.remove_repeats(table(spark, root, "documents"), left="kept_text")
 
 
 def scan_licenses(spark: SparkSession, root: str) -> DataFrame:

@@ -155,18 +155,18 @@ def _remove(part: pa.RecordBatch) -> dict[str, pa.Array]:
         kept.append(left)
     return {"n_bytes": pa.array(np.diff(offsets)), "n_removed": pa.array(n_removed, pa.int64()),
             "n_spans": pa.array(n_spans, pa.int64()), "kept_sha256": pa.array(digests, pa.string()),
-            "kept_bytes": pa.array(kept, pa.binary())}
+            "kept_bytes": pa.array(kept, pa.binary()), "kept_text": pa.array([left.decode(errors="ignore") for left in kept], pa.string())}
 
 
 def remove_repeats(
-    documents: DataFrame, length: int = 400, text: str = "text", doc_id: str = "doc_id", return_bytes: bool = True
+    documents: DataFrame, length: int = 400, text: str = "text", doc_id: str = "doc_id", left: str = "kept_bytes"
 ) -> DataFrame:
-    """One row per document: doc_id, n_bytes, n_removed, n_spans, kept_sha256 and kept_bytes.
+    """One row per document: doc_id, n_bytes, n_removed, n_spans, kept_sha256 and what is left.
 
     Every byte covered by a string of ``length`` bytes that also starts
     somewhere else, in the same text or another, is removed; all copies go.
     ``n_spans`` counts the gaps.  Cuts may fall inside a character, so what is
-    left is given as bytes, or only as a digest without ``return_bytes``.
+    left is given as ``kept_bytes``, or without broken characters as ``kept_text``.
 
     Null and short texts lose nothing, and repeated rows are copies of each
     other.  Ids are integers or null; other columns are ignored.
@@ -205,5 +205,5 @@ def remove_repeats(
     spans = (
         whole.unionByName(seen.where("print IS NULL").select(*whole.columns)).unionByName(late.select(*whole.columns))
         .groupBy(*key).agg(F.collect_list(F.struct("start", "stop")).alias("spans")))
-    added = "n_bytes long, n_removed long, n_spans long, kept_sha256 string" + ", kept_bytes binary" * return_bytes
+    added = "n_bytes long, n_removed long, n_spans long, kept_sha256 string, " + {"kept_bytes": "kept_bytes binary", "kept_text": "kept_text string"}[left]
     return append_columns(rows.join(spans, key, "left"), _remove, added, keep=["doc_id"], state=["spans"])

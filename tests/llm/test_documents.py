@@ -210,3 +210,21 @@ def test_license_texts_and_usual_headers(spark):
     docs = spark.createDataFrame([(i, f"some words {text} more words") for i, (_, text) in enumerate(cases)], "doc_id long, text string")
     found = license_scan.find_licenses(docs, license_scan.notices(spark)).collect()
     assert sorted((r.doc_id, r.license_id) for r in found) == [(i, key) for i, (key, _) in enumerate(cases)]
+
+
+def test_common_short_items_are_found_in_bulk(spark):
+    # Made-up texts: a hundred items of one very common word.
+    text, items = "the cat and the dog " * 20_000, [(i, "the") for i in range(100)] + [(100, "the dog")]
+    rows = spark.createDataFrame([(1, text), (2, "nothing here")], "doc_id long, text string")
+    found = {r.doc_id: r for r in decontaminate.benchmark_hits(rows, spark.createDataFrame(items, "item_id long, text string")).collect()}
+    assert (found[1].n_words, found[1].n_hit, len(found[1]["items"])) == (100_000, 60_000, 101)
+    assert found[2].n_hit == 0
+
+
+def test_every_text_of_a_repeated_or_missing_id_is_compared(spark):
+    # Made-up near copies: the second text of id 1 and one without an id.
+    a, b = (" ".join(f"{w}{i}" for i in range(60)) for w in "ab")
+    docs = spark.createDataFrame([(1, a), (1, b), (2, b + " more"), (None, a + " more"), (None, "something else")], "doc_id long, text string")
+    found = near_dedup.near_duplicates(docs).collect()
+    assert sorted((str(r.doc_id), str(r.component_id), r.kept) for r in found) == [
+        ("1", "1", True), ("1", "1", True), ("2", "1", False), ("None", "1", False), ("None", "None", True)]
