@@ -155,7 +155,8 @@ def _near_duplicates(documents: DataFrame, words: int, similarity: int, width: i
         .join(wanted, F.col("class_id") == F.col("_wanted"), "left_semi").dropDuplicates(["class_id"]),
         lambda part: {"shingles": _lists(*_shingles(part.column("text"), words))}, "shingles array<long>", keep=["class_id"]))
     crowd = buckets.where("crowded").select("class_id").distinct()
-    held = sets.join(crowd, "class_id", "left_semi").select("class_id", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    held = cut_lineage(sets.join(crowd, "class_id", "left_semi").select(
+        "class_id", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")))
     rare = cut_lineage(held.join(held.groupBy("shingle").agg(F.count("*").alias("n")).where(F.col("n") <= RARE), "shingle"))
     own = rare.groupBy("class_id").agg(F.count("*").alias("own"), F.first("size").alias("size"))
 
