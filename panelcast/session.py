@@ -50,7 +50,7 @@ def remove_written(spark: SparkSession, name: str) -> None:
 
 _open_scopes: list[list[str]] = []
 
-PART_BYTES = 4 << 20  # a partition of a cut holds about so much, unless that leaves cores idle
+PART_BYTES = 4 << 20  # a partition of a cut holds about so much, unless there are fewer than four for each core
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -69,7 +69,7 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     if _open_scopes:
         _open_scopes[-1].append(name)
     path, system = _located(spark, name)
-    enough = max(spark.sparkContext.defaultParallelism, -(-system.getContentSummary(path).getLength() // PART_BYTES))
+    enough = max(4 * spark.sparkContext.defaultParallelism, -(-system.getContentSummary(path).getLength() // PART_BYTES))
     return out.coalesce(enough) if enough < rdd.getNumPartitions() else out
 
 
