@@ -10,13 +10,15 @@ its filters.  Every run reloads every table from its raw source.
 from __future__ import annotations
 
 import datetime
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.operators import panel as panel_ops
 from panelcast.plans.enrolment import NO_ROWS_MESSAGE
+from panelcast.session import scratch_path
 from panelcast.sources import loaders
+from panelcast.sources.published import PublishedTables
 from panelcast.sources.store import TableStore, lasting_store
 from panelcast.sources.tables import SourceTables
 
@@ -51,8 +53,8 @@ def load_table(store: TableStore, table: str, build: Callable[[], DataFrame], ke
     return rows
 
 
-def run_audited_load(spark: SparkSession, raw: SourceTables, store: TableStore) -> DataFrame:
-    """Run every load step into ``store`` and return the log rows of this run."""
+def run_audited_load(spark: SparkSession, raw: SourceTables, store: TableStore, without: Sequence[str] = ()) -> DataFrame:
+    """Run every load step but those in ``without`` into ``store`` and return the log rows of this run."""
     log: list[LogRow] = []
     stored: dict[str, DataFrame] = {}
 
@@ -72,6 +74,8 @@ def run_audited_load(spark: SparkSession, raw: SourceTables, store: TableStore)
         )),
     ]
     for table, build in steps:
+        if table in without:
+            continue
         try:
             rows, entry = replace_table(store, table, build, keep_if_empty=table == "ecoles_effectifs")
             # Without new school rows the panel is built from the schools stored before.
@@ -88,3 +92,28 @@ def run_audited_load(spark: SparkSession, raw: SourceTables, store: TableStore)
 def etl_audited_load(spark: SparkSession, root: str) -> DataFrame:
     """Load the raw tables under ``root`` into the lasting store; the run's log rows."""
     return run_audited_load(spark, SourceTables(spark, root), lasting_store(spark))
+
+
+PANEL_SOURCES = ("municipalities", "municipal_stats", "school_enrolment", "property_sales", "building_permits",
+                 "parcel_dwellings", "buildings")
+
+
+def load_published(spark: SparkSession, files: PublishedTables, store: TableStore) -> DataFrame:
+    """Load the published source files of the panel into ``store``, logging every step; the stored panel."""
+    log = run_audited_load(spark, files, store, without=["population_2014"])
+    failed = log.where("status = 'error'").select("table_name", "message").first()
+    if failed:
+        raise RuntimeError(f"{failed[0]}: {failed[1]}")
+    return store.read("ml_dataset_commune")
+
+
+def csv_to_panel(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the raw tables as CSV files, load them from there and build the panel.
+
+    The alias dictionary is no published file and is used as it is.
+    """
+    tables = SourceTables(spark, root)
+    files = PublishedTables(spark, scratch_path(spark, "published"), {"name_aliases": tables.raw("name_aliases")})
+    for name in PANEL_SOURCES:
+        files.publish(name, tables.raw(name))
+    return load_published(spark, files, lasting_store(spark))

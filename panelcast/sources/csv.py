@@ -21,8 +21,12 @@ def csv_scan(
     sep: str = ";",
     columns: Sequence[str] | None = None,
     encoding: str = "UTF-8",
+    multi_line: bool = False,
 ) -> DataFrame:
-    """Read a headed delimited file with every column as text, optionally a column subset."""
+    """Read a headed delimited file with every column as text, optionally a column subset.
+
+    With ``multi_line`` quoted text may hold line breaks; each file is then read by one task.
+    """
     df = (
         spark.read.option("header", True)
         .option("sep", sep)
@@ -30,6 +34,8 @@ def csv_scan(
         .option("escape", '"')
         .option("encoding", encoding)
         .option("inferSchema", False)
+        .option("multiLine", multi_line)
+        .option("nullValue", "\0")  # stands for fields without any text, so that quoted empty ones stay empty
         .option("mode", "PERMISSIVE")
         .csv(path)
     )
