@@ -153,7 +153,7 @@ def _near_duplicates(documents: DataFrame, words: int, similarity: int, width: i
     sets = cut_lineage(append_columns(
         documents.select(F.col("doc_id").alias("class_id"), "text")
         .join(wanted, F.col("class_id") == F.col("_wanted"), "left_semi").dropDuplicates(["class_id"]),
-        lambda part: {"shingles": _lists(*_shingles(part.column("text"), words))}, "shingles array<long>", keep=["class_id"]))
+        lambda part: {"shingles": _lists(*_shingles(part.column("text"), words))}, "shingles array<long>", keep=["class_id"]), fold=False)
     crowd = buckets.where("crowded").select("class_id").distinct()
     held = cut_lineage(sets.join(crowd, "class_id", "left_semi").select(
         "class_id", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")))
