@@ -53,11 +53,12 @@ _open_scopes: list[list[str]] = []
 PART_BYTES = 4 << 20  # a partition of a cut holds about so much, unless there are fewer than four for each core
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
+def cut_lineage(df: DataFrame, fold: bool = True) -> DataFrame:
     """Write ``df`` to the shared folder and go on from there, so that a lost executor costs no earlier stage.
 
     Tiny partitions are read together, so that small results don't go through
-    later stages as hundreds of tasks.
+    later stages as hundreds of tasks.  Without ``fold`` they stay as they are,
+    for tables whose rows become many more in the next step.
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
@@ -70,7 +71,7 @@ def cut_lineage(df: DataFrame) -> DataFrame:
         _open_scopes[-1].append(name)
     path, system = _located(spark, name)
     enough = max(4 * spark.sparkContext.defaultParallelism, -(-system.getContentSummary(path).getLength() // PART_BYTES))
-    return out.coalesce(enough) if enough < rdd.getNumPartitions() else out
+    return out.coalesce(enough) if fold and enough < rdd.getNumPartitions() else out
 
 
 @contextmanager
