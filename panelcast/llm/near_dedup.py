@@ -133,10 +133,13 @@ def _near_duplicates(documents: DataFrame, words: int, similarity: int, width: i
     members = signed.select("doc_id", *same).join(classes.drop("groups"), same, "left")
     chosen = classes.select("class_id", F.col("n_shingles").alias("size"), "groups")
 
+    # Where one row becomes hundreds, a stated number of partitions keeps Spark from joining the small ones before that.
+    spread = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
     # Groups that at least two classes share; a class goes on only with some on either side.
     grouped = chosen.select("class_id", "size", F.posexplode("groups").alias("place", "value"))
     shared = grouped.groupBy("place", "value").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    active = grouped.join(shared, ["place", "value"]).groupBy("class_id", "size").agg(
+    active = grouped.join(shared, ["place", "value"]).repartition(spread, "class_id").groupBy("class_id", "size").agg(
         F.collect_set(F.struct("place", "value")).alias("held"))
 
     def side(of: Column) -> Column:
@@ -155,8 +158,8 @@ def _near_duplicates(documents: DataFrame, words: int, similarity: int, width: i
         .join(wanted, F.col("class_id") == F.col("_wanted"), "left_semi").dropDuplicates(["class_id"]),
         lambda part: {"shingles": _lists(*_shingles(part.column("text"), words))}, "shingles array<long>", keep=["class_id"]), fold=False)
     crowd = buckets.where("crowded").select("class_id").distinct()
-    held = cut_lineage(sets.join(crowd, "class_id", "left_semi").select(
-        "class_id", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")))
+    held = cut_lineage(sets.repartition(spread, "class_id").join(crowd, "class_id", "left_semi").select(
+        "class_id", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")), fold=False)
     rare = cut_lineage(held.join(held.groupBy("shingle").agg(F.count("*").alias("n")).where(F.col("n") <= RARE), "shingle"))
     own = rare.groupBy("class_id").agg(F.count("*").alias("own"), F.first("size").alias("size"))
 
