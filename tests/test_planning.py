@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import pickle
+
 import numpy as np
 import pytest
+from pyspark.sql import DataFrame
 
 from panelcast.operators import planning, trees
 
@@ -101,3 +104,39 @@ def test_no_row_is_lost_where_cells_are_bounded(spark, bound):
     assert (cells["y:n"].sum(), cells["y:sum"].sum()) == (3000, sum(r[4] for r in rows))
     assert cells.groupby("fold")["y:n"].sum().to_dict() == {f: sum(r[3] == f for r in rows) for f in (0, 1)}
     assert (cells["a"] * cells["y:n"]).sum() == pytest.approx(sum(r[0] for r in rows))
+
+
+def _deep_forest_case(spark):
+    # Made-up rows that are all different, so that a forest without a depth limit gets a leaf for nearly each.
+    rng = np.random.default_rng(12)
+    rows = [(float(a), float(b), i % 3, float(a * b)) for i, (a, b) in enumerate(rng.normal(size=(1500, 2)))]
+    df = spark.createDataFrame([*rows, (None, 1.0, 0, 2.0)], "a double, b double, fold int, y double")
+    params = {"n_estimators": 30, "max_depth": None, "max_features": 1.0, "min_samples_leaf": 1, "seed": 42}
+    return df, params
+
+
+@pytest.fixture
+def collected_bytes(monkeypatch):
+    """Sizes of all results that the driver gets."""
+    sizes = []
+    for frame in {DataFrame, *DataFrame.__subclasses__()}:
+        for name in ("collect", "toPandas"):
+            if name in vars(frame):
+                def told(self, *args, plain=vars(frame)[name], **kwargs):
+                    found = plain(self, *args, **kwargs)
+                    sizes.append(len(pickle.dumps(found)))
+                    return found
+                monkeypatch.setattr(frame, name, told)
+    return sizes
+
+
+def test_validated_forests_stay_out_of_the_driver(spark, collected_bytes, monkeypatch):
+    df, params = _deep_forest_case(spark)
+    fits = [trees.TreeFit("random_forest", params, ("a", "b"), "y", ("fold", f)) for f in range(3)]
+    expected = trees.score_models(df, fits, trees.fit_trees(df, fits))
+    assert max(collected_bytes) > 1_000_000
+    collected_bytes.clear()
+    monkeypatch.setattr(trees, "JOINED_ROWS", 400)
+    for got, wanted in zip(trees.held_out_scores(df, fits), expected, strict=True):
+        assert got == pytest.approx(wanted)
+    assert 0 < max(collected_bytes) < 200_000
