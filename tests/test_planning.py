@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import pickle
+import tempfile
 
 import numpy as np
 import pytest
-from pyspark.sql import DataFrame
 
 from panelcast.operators import planning, trees
+from panelcast.operators.models import FittedModel, fit_model, fit_tree_models, tree_fit
 
 
 def test_cohort_ratio_and_projection(spark):
@@ -116,17 +117,15 @@ def _deep_forest_case(spark):
 
 
 @pytest.fixture
-def collected_bytes(monkeypatch):
+def collected_bytes(spark, monkeypatch):
     """Sizes of all results that the driver gets."""
-    sizes = []
-    for frame in {DataFrame, *DataFrame.__subclasses__()}:
-        for name in ("collect", "toPandas"):
-            if name in vars(frame):
-                def told(self, *args, plain=vars(frame)[name], **kwargs):
-                    found = plain(self, *args, **kwargs)
-                    sizes.append(len(pickle.dumps(found)))
-                    return found
-                monkeypatch.setattr(frame, name, told)
+    sizes, frame = [], type(spark.range(1))
+    for name in ("collect", "toPandas"):
+        def told(self, *args, plain=getattr(frame, name), **kwargs):
+            found = plain(self, *args, **kwargs)
+            sizes.append(len(pickle.dumps(found)))
+            return found
+        monkeypatch.setattr(frame, name, told)
     return sizes
 
 
@@ -140,3 +139,18 @@ def test_validated_forests_stay_out_of_the_driver(spark, collected_bytes, monkey
     for got, wanted in zip(trees.held_out_scores(df, fits), expected, strict=True):
         assert got == pytest.approx(wanted)
     assert 0 < max(collected_bytes) < 200_000
+
+
+def test_fitted_forests_are_saved_and_applied_outside_the_driver(spark, collected_bytes):
+    df, params = _deep_forest_case(spark)
+    in_driver = fit_tree_models(df, [tree_fit("random_forest", params, ["a", "b"], "y")])[0]
+    expected = {(r.a, r.b): r.p for r in in_driver.transform(df, "p").select("a", "b", "p").toLocalIterator()}
+    collected_bytes.clear()
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    fit_model(df, ["a", "b"], "y", "random_forest", params).save(path)
+    scored = FittedModel.load(path).transform(df, "p")
+    assert scored.columns == [*df.columns, "p"]
+    got = {(r.a, r.b): r.p for r in scored.toLocalIterator()}
+    assert got == {k: p if p is None else pytest.approx(p) for k, p in expected.items()}
+    assert got[None, 1.0] is None
+    assert 0 < max(collected_bytes) < 200_000
